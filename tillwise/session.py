@@ -52,16 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     store path). Only when it is unset, as in a local test session, a fresh
     local folder is created and registered.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a shared folder; a cluster cannot use a local one")
     local = tempfile.mkdtemp(prefix="tillwise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
