@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import applications as rules
 from tillwise.operators import applications as ops
+from tillwise.operators.clusters import repeat_applicant_clusters as cluster_applicants
 from tillwise.sources.tables import read_table
 
 RAW_COLUMNS = ("source_file", "line_no", "dropped_at", "name", "email", "date_of_birth", "mobile_no")
@@ -93,6 +94,11 @@ def daily_distinct_applicants_approx(spark: SparkSession, tables_dir: str) -> Da
     return ops.daily_distinct_applicants_approx(apps)
 
 
+def repeat_applicant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications of the same applicant, linked transitively by shared e-mails or mobiles."""
+    return cluster_applicants(load_applications(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL.
 
