@@ -54,14 +54,7 @@ def apply_completions(purchases: DataFrame, completions: DataFrame, role_members
     msgs = may(completions, role_members, grants, "reported_by", "update", "purchases",
                FULFILMENT_COLUMNS, out="_permitted")
     candidates = msgs.filter(F.col("_permitted") & F.col("completed_at").isNotNull())
-    latest = (candidates.groupBy("transaction_id")
-              .agg(F.max(F.struct("received_at", "completed_at")).alias("_latest")))
-    updated = (purchases.join(latest, "transaction_id", "left")
-               .withColumn("status", F.when(F.col("_latest").isNotNull(), F.lit("completed"))
-                           .otherwise(F.col("status")))
-               .withColumn("completed_at", F.when(F.col("_latest").isNotNull(), F.col("_latest.completed_at"))
-                           .otherwise(F.col("completed_at")))
-               .select(*PURCHASE_COLUMNS))
+    updated = apply_latest_completions(purchases, candidates)
     columns = completions.columns
     refused = msgs.filter(~F.col("_permitted")).select(*columns, F.lit("not_allowed").alias("reason"))
     undated = (msgs.filter(F.col("_permitted") & F.col("completed_at").isNull())
@@ -71,6 +64,42 @@ def apply_completions(purchases: DataFrame, completions: DataFrame, role_members
     return Fulfilment(updated, refused.unionByName(undated).unionByName(unknown))
 
 
+def apply_latest_completions(purchases: DataFrame, messages: DataFrame) -> DataFrame:
+    """Set status and completed_at from each sale's message received last (ties: later completion).
+
+    Messages are reduced to one row per sale with a partial aggregate before
+    the single join with purchases; messages of unknown sales match nothing.
+    """
+    latest = (messages.groupBy("transaction_id")
+              .agg(F.max(F.struct("received_at", "completed_at")).alias("_latest")))
+    return (purchases.join(latest, "transaction_id", "left")
+            .withColumn("status", F.when(F.col("_latest").isNotNull(), F.lit("completed"))
+                        .otherwise(F.col("status")))
+            .withColumn("completed_at", F.when(F.col("_latest").isNotNull(), F.col("_latest.completed_at"))
+                        .otherwise(F.col("completed_at")))
+            .select(*PURCHASE_COLUMNS))
+
+
+def judge_completions(messages: DataFrame, purchases: DataFrame, role_members: DataFrame,
+                      grants: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Add ``reason`` (null when the message counts) to a bounded set of messages.
+
+    Meant for one micro-batch: the batch's sale ids are broadcast (after a
+    size check) against the sale ids of purchases, so purchases are scanned one
+    column wide and never shuffled.
+    """
+    msgs = may(messages, role_members, grants, "reported_by", "update", "purchases",
+               FULFILMENT_COLUMNS, out="_permitted")
+    wanted = broadcast_if_small(messages.select("transaction_id").distinct(), max_broadcast_rows)
+    known = (purchases.select("transaction_id").join(wanted, "transaction_id")
+             .withColumn("_known", F.lit(True)))
+    return (msgs.join(known, "transaction_id", "left")
+            .withColumn("reason", F.when(~F.col("_permitted"), F.lit("not_allowed"))
+                        .when(F.col("completed_at").isNull(), F.lit("missing_completed_at"))
+                        .when(F.col("_known").isNull(), F.lit("unknown_sale")))
+            .select(*messages.columns, "reason"))
+
+
 # ---------------------------------------------------------------------------
 # Catalogue changes.
 
