@@ -69,28 +69,49 @@ def judge_baskets(staged: DataFrame, members: DataFrame,
     return rows, matched, verdict
 
 
-def load_baskets(staged: DataFrame, members: DataFrame, catalogue: DataFrame,
-                 purchases: DataFrame) -> BasketLoad:
-    """Turn staged baskets into pending sale headers, their lines and the quarantine.
+@dataclass
+class JudgedBaskets:
+    """Loadable baskets with member and totals, their kept lines, and refused staged rows."""
+    accepted: DataFrame
+    kept: DataFrame
+    quarantine: DataFrame
 
-    New transaction ids continue after the largest id in ``purchases``, in
-    (membership_id, basket_ts) order. Totals use today's catalogue cost and
-    weight, and each line snapshots them, so header totals equal line sums.
-    """
+
+def judge_and_total(staged: DataFrame, members: DataFrame, catalogue: DataFrame) -> JudgedBaskets:
+    """Judge baskets and total the loadable ones from today's catalogue cost and weight."""
     rows, matched, verdict = judge_baskets(staged, members, catalogue)
     accepted = verdict.filter(F.col("reason").isNull()).select(*BASKET_KEY, "member_id")
     kept = matched.join(accepted.select(*BASKET_KEY), BASKET_KEY, "left_semi")
     totals = (kept.groupBy(*BASKET_KEY)
               .agg(F.sum(F.col("cost") * F.col("quantity")).cast("decimal(14,2)").alias("total_price"),
                    F.sum(F.col("weight_kg") * F.col("quantity")).cast("decimal(12,3)").alias("total_weight_kg")))
-    start = next_key(purchases, "transaction_id")
-    headers = assign_consecutive_ids(accepted.join(totals, BASKET_KEY), BASKET_KEY, start, "transaction_id")
-    headers = headers.select("transaction_id", *BASKET_KEY, "member_id", "total_price", "total_weight_kg",
-                             F.lit("pending").alias("status"),
-                             F.lit(None).cast("timestamp").alias("completed_at"))
-    lines = (kept.join(headers.select("transaction_id", *BASKET_KEY), BASKET_KEY)
-             .select("transaction_id", *BASKET_KEY, "item_id", "quantity",
-                     F.col("cost").alias("unit_price"), F.col("weight_kg").alias("unit_weight_kg")))
     refused = verdict.filter(F.col("reason").isNotNull()).select(*BASKET_KEY, "reason")
     quarantine = rows.join(refused, BASKET_KEY).select(*STAGED_COLUMNS, "reason")
-    return BasketLoad(headers, lines, quarantine)
+    return JudgedBaskets(accepted.join(totals, BASKET_KEY), kept, quarantine)
+
+
+def header_rows(accepted: DataFrame) -> DataFrame:
+    """Sale header columns for accepted baskets that already carry a transaction_id."""
+    return accepted.select("transaction_id", *BASKET_KEY, "member_id", "total_price", "total_weight_kg",
+                           F.lit("pending").alias("status"), F.lit(None).cast("timestamp").alias("completed_at"))
+
+
+def line_rows(kept: DataFrame, headers: DataFrame) -> DataFrame:
+    """Kept lines attached to their header by (membership_id, basket_ts), with price and weight snapshots."""
+    return (kept.join(headers.select("transaction_id", *BASKET_KEY), BASKET_KEY)
+            .select("transaction_id", *BASKET_KEY, "item_id", "quantity",
+                    F.col("cost").alias("unit_price"), F.col("weight_kg").alias("unit_weight_kg")))
+
+
+def load_baskets(staged: DataFrame, members: DataFrame, catalogue: DataFrame,
+                 purchases: DataFrame) -> BasketLoad:
+    """Turn staged baskets into pending sale headers, their lines and the quarantine.
+
+    New transaction ids continue after the largest id in ``purchases``, in
+    (membership_id, basket_ts) order. Totals use today's catalogue cost and
+    weight, and each line snapshots them, so header totals equal line sums.
+    """
+    judged = judge_and_total(staged, members, catalogue)
+    start = next_key(purchases, "transaction_id")
+    headers = header_rows(assign_consecutive_ids(judged.accepted, BASKET_KEY, start, "transaction_id"))
+    return BasketLoad(headers, line_rows(judged.kept, headers), judged.quarantine)
