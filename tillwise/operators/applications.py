@@ -32,9 +32,22 @@ class QualityGateError(RuntimeError):
     """Raised when a run has no rows or too small an accepted share."""
 
 
+RAW_TEXT = ["name", "email", "date_of_birth", "mobile_no"]
+
+
 def distinct_applications(applications: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): a file that landed twice counts once."""
-    return applications.dropDuplicates(APPLICATION_KEY)
+    """One row per (source_file, line_no): a file that landed twice counts once.
+
+    A second landing repeats its file row for row, so grouping on the key and
+    the raw text collapses the copies with a hash aggregate (the earliest
+    value of any other column, such as arrival times, is kept) instead of the
+    sort-based aggregate that taking the first text value would need.
+    """
+    text = [c for c in RAW_TEXT if c in applications.columns]
+    others = [c for c in applications.columns if c not in APPLICATION_KEY + text]
+    grouped = applications.groupBy(*APPLICATION_KEY, *text).agg(*[F.min(c).alias(c) for c in others]) \
+        if others else applications.select(*APPLICATION_KEY, *text).distinct()
+    return grouped.select(*applications.columns)
 
 
 def assess_applications(applications: DataFrame, cutoff: dt.date = rules.ADULT_CUTOFF,

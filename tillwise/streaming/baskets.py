@@ -1,8 +1,10 @@
 """Staged basket rows loaded as a stream, amending baskets when late lines arrive.
 
-Each micro-batch appends its rows to a staged log, then re-judges only the
-baskets it touched, from every staged row of those baskets so far, with the
-same rules as the batch load. A basket's transaction id is issued once, the
+Each micro-batch appends its rows to a staged log partitioned by basket date,
+then re-judges only the baskets it touched, from every staged row of those
+baskets so far, with the same rules as the batch load. Rows arrive at most
+days after their basket, so a batch touches few basket dates and the history
+read is pruned to those partitions. A basket's transaction id is issued once, the
 first time it loads, and kept in an id registry, so later amendments keep it.
 Every batch records each touched basket's state (loaded, refused or no
 loadable line) with its header, lines and quarantined rows; the current view
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators import baskets as ops
 from tillwise.operators.keys import assign_consecutive_ids
-from tillwise.streaming.batches import read_batches, write_batch
+from tillwise.streaming.batches import batch_path, read_batches, write_batch
 
 KEY = ops.BASKET_KEY
 STAGED_SCHEMA = T.StructType([
@@ -26,6 +28,8 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("item_name", T.StringType()), T.StructField("manufacturer_name", T.StringType()),
     T.StructField("quantity", T.IntegerType()), T.StructField("received_at", T.TimestampType()),
 ])
+STAGED_HISTORY_SCHEMA = T.StructType([*STAGED_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                                      T.StructField("basket_date", T.DateType())])
 ID_SCHEMA = T.StructType([T.StructField("membership_id", T.StringType()),
                           T.StructField("basket_ts", T.TimestampType()),
                           T.StructField("transaction_id", T.LongType())])
@@ -47,11 +51,20 @@ LINE_SCHEMA = T.StructType([
 def process_basket_batch(batch: DataFrame, batch_id: int, members: DataFrame, catalogue: DataFrame,
                          first_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
-    write_batch(batch.select(*STAGED_SCHEMA.names), out_dir, "staged", batch_id)
-    touched = spark.read.parquet(f"{out_dir}/staged/batch_id={batch_id}").select(*KEY).distinct()
-    history = read_batches(spark, out_dir, "staged", STAGED_SCHEMA).filter(F.col("batch_id") <= batch_id)
-    rows = history.drop("batch_id").join(touched, KEY, "left_semi")
+    staged = batch.select(*STAGED_SCHEMA.names).withColumn("basket_date", F.to_date("basket_ts"))
+    (staged.write.mode("overwrite").partitionBy("basket_date")
+     .parquet(batch_path(out_dir, "staged", batch_id)))
+    touched = spark.read.parquet(batch_path(out_dir, "staged", batch_id)).select(*KEY).distinct().persist()
+    dates = [r[0] for r in touched.select(F.to_date("basket_ts")).distinct().collect()]
+    history = (spark.read.schema(STAGED_HISTORY_SCHEMA).parquet(f"{out_dir}/staged")
+               .filter((F.col("batch_id") <= batch_id) & F.col("basket_date").isin(dates)))
+    rows = history.drop("batch_id", "basket_date").join(touched, KEY, "left_semi")
     judged = ops.judge_and_total(rows, members, catalogue)
+    # The verdicts feed four outputs; keep them for the duration of the batch.
+    accepted_now = judged.accepted.persist()
+    kept_now = judged.kept.persist()
+    quarantine_now = judged.quarantine.persist()
+    judged = ops.JudgedBaskets(accepted_now, kept_now, quarantine_now)
 
     issued = read_batches(spark, out_dir, "ids", ID_SCHEMA, before=batch_id)
     accepted = judged.accepted.join(issued.drop("batch_id"), KEY, "left")
@@ -71,6 +84,8 @@ def process_basket_batch(batch: DataFrame, batch_id: int, members: DataFrame, ca
     write_batch(headers, out_dir, "headers", batch_id)
     write_batch(ops.line_rows(judged.kept, loaded), out_dir, "lines", batch_id)
     write_batch(judged.quarantine, out_dir, "quarantine", batch_id)
+    for frame in (accepted_now, kept_now, quarantine_now, touched):
+        frame.unpersist()
 
 
 def start_basket_stream(spark: SparkSession, source_dir: str, members: DataFrame, catalogue: DataFrame,
