@@ -5,9 +5,10 @@ e-mail, valid mobile) on the other. Labels start as each application's own
 id and are propagated by alternating two grouped minimums, key <- min label of
 its applications and application <- min label of its keys, until no label
 changes. Both steps are partial aggregates, so a key shared by a huge number
-of applications is reduced map-side; the label table is checkpointed every
-round to keep the plan short. Rounds grow with the graph's diameter, not
-with its size.
+of applications is reduced map-side. Each round also lets a node adopt the
+label of its label (pointer jumping), so long chains of applications collapse
+in a logarithmic number of rounds. The label table is checkpointed every round
+to keep the plan short.
 """
 
 from __future__ import annotations
@@ -40,9 +41,16 @@ def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         proposed = (pairs.join(key_label, "key")
                     .groupBy("node").agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label")))
-                           .alias("label"), (F.col("proposed") < F.col("label")).alias("_moved"))
+        stepped = (labels.join(proposed, "node", "left")
+                   .select("node", "label",
+                           F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("_next")))
+        # Pointer jumping: a node may also take the label of its label, which is
+        # in the same component, so long chains collapse in logarithmic rounds.
+        jumps = stepped.select(F.col("node").alias("_next"), F.col("_next").alias("_jump"))
+        updated = (stepped.join(jumps, "_next", "left")
+                   .select("node", F.least(F.col("_next"), F.coalesce(F.col("_jump"), F.col("_next"))).alias("_new"),
+                           "label")
+                   .select("node", F.col("_new").alias("label"), (F.col("_new") < F.col("label")).alias("_moved"))
                    .checkpoint(eager=True))
         moved = updated.filter(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
