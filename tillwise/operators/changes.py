@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.access import authorize_requests, may
+from tillwise.operators.conform import with_fulfilment_columns
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.keys import assign_consecutive_ids
 
@@ -49,8 +50,10 @@ def apply_completions(purchases: DataFrame, completions: DataFrame, role_members
     A message counts when its author may update both fulfilment columns of
     purchases, it carries a completion time and its sale exists. Per sale the
     counting message received last decides (ties: the later completion time).
-    Others are quarantined with a reason.
+    Others are quarantined with a reason. Sales stored before fulfilment was
+    tracked get status 'pending' and no completion time first.
     """
+    purchases = with_fulfilment_columns(purchases)
     msgs = may(completions, role_members, grants, "reported_by", "update", "purchases",
                FULFILMENT_COLUMNS, out="_permitted")
     candidates = msgs.filter(F.col("_permitted") & F.col("completed_at").isNotNull())
