@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import applications as rules
 from tillwise.operators.applications import clean_applications
 
+# Made-up names, birthdays, mobiles and e-mails, including deliberately malformed ones.
 NAMES = [
     ("Mr. Larry Grimes MD", "Larry", "Grimes"),
     ("Adam Smith Jr.", "Adam", "Smith"),
