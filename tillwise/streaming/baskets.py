@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators import baskets as ops
 from tillwise.operators.keys import assign_consecutive_ids
-from tillwise.streaming.batches import batch_path, read_batches, write_batch
+from tillwise.streaming.batches import batch_path, path_exists, read_batches, write_batch
 
 KEY = ops.BASKET_KEY
 STAGED_SCHEMA = T.StructType([
@@ -33,6 +33,9 @@ STAGED_HISTORY_SCHEMA = T.StructType([*STAGED_SCHEMA.fields, T.StructField("batc
 ID_SCHEMA = T.StructType([T.StructField("membership_id", T.StringType()),
                           T.StructField("basket_ts", T.TimestampType()),
                           T.StructField("transaction_id", T.LongType())])
+ID_HISTORY_SCHEMA = T.StructType([*ID_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                                  T.StructField("basket_date", T.DateType())])
+HIGH_SCHEMA = T.StructType([T.StructField("high", T.LongType())])
 HEADER_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.LongType()), T.StructField("membership_id", T.StringType()),
     T.StructField("basket_ts", T.TimestampType()), T.StructField("member_id", T.LongType()),
@@ -66,15 +69,24 @@ def process_basket_batch(batch: DataFrame, batch_id: int, members: DataFrame, ca
     quarantine_now = judged.quarantine.persist()
     judged = ops.JudgedBaskets(accepted_now, kept_now, quarantine_now)
 
-    issued = read_batches(spark, out_dir, "ids", ID_SCHEMA, before=batch_id)
-    accepted = judged.accepted.join(issued.drop("batch_id"), KEY, "left")
+    # The id registry is partitioned by basket date like the staged log, so only
+    # the touched dates are read; one high-water row per batch gives the next id.
+    registry = (spark.read.schema(ID_HISTORY_SCHEMA).parquet(f"{out_dir}/ids")
+                .filter(F.col("basket_date").isin(dates)) if path_exists(spark, f"{out_dir}/ids")
+                else spark.createDataFrame([], ID_HISTORY_SCHEMA))
+    issued = registry.filter(F.col("batch_id") < batch_id).select(*KEY, "transaction_id")
+    accepted = judged.accepted.join(issued, KEY, "left")
     fresh = accepted.filter(F.col("transaction_id").isNull()).drop("transaction_id")
-    top = issued.agg(F.max("transaction_id")).first()[0]
+    top = read_batches(spark, out_dir, "id_high", HIGH_SCHEMA, before=batch_id).agg(F.max("high")).first()[0]
     start = max(first_id, (top or 0) + 1)
-    new_ids = assign_consecutive_ids(fresh, KEY, start, "transaction_id").select(*KEY, "transaction_id")
-    write_batch(new_ids, out_dir, "ids", batch_id)
-
-    all_ids = read_batches(spark, out_dir, "ids", ID_SCHEMA).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+    new_ids = (assign_consecutive_ids(fresh, KEY, start, "transaction_id")
+               .select(*KEY, "transaction_id", F.to_date("basket_ts").alias("basket_date")))
+    new_ids.write.mode("overwrite").partitionBy("basket_date").parquet(batch_path(out_dir, "ids", batch_id))
+    written = spark.read.schema(ID_SCHEMA).parquet(batch_path(out_dir, "ids", batch_id))
+    write_batch(written.agg(F.coalesce(F.max("transaction_id"), F.lit(start - 1)).alias("high")),
+                out_dir, "id_high", batch_id)
+
+    all_ids = issued.unionByName(written.select(*KEY, "transaction_id"))
     loaded = ops.header_rows(judged.accepted.join(all_ids, KEY))
     refused = judged.quarantine.select(*KEY).distinct()
     state = (touched.join(loaded.select(*KEY, F.lit("loaded").alias("_l")), KEY, "left")

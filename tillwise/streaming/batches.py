@@ -25,7 +25,8 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int, fmt: str = "
     writer.save(batch_path(root, name, batch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its filesystem."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -36,7 +37,7 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     """All batches of one output (with ``batch_id``), optionally only those before ``before``."""
     folder = f"{root.rstrip('/')}/{name}"
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(folder)
     return df if before is None else df.filter(df.batch_id < before)
