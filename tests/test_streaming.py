@@ -88,3 +88,36 @@ def test_redelivered_upload_after_restart_is_processed_once(spark, scratch):
     start_upload_stream(spark, src, out, ckpt).awaitTermination()
     got = sorted((r.upload_id, r.outcome, r.reason) for r in stream_outcomes(spark, out).collect())
     assert got == [(1, "processed", None), (2, "dead_letter", "bad_signature")]
+
+
+def test_fulfilment_stream_quarantine_matches_batch(spark, scratch):
+    from tillwise.operators.changes import apply_completions
+    from tillwise.streaming.fulfilment import (COMPLETION_SCHEMA, current_purchases, start_fulfilment_stream,
+                                               stream_quarantine)
+    t = dt.datetime(2026, 5, 2, 9, 0)
+    purchases = spark.createDataFrame(
+        [(1, 10, t, 5, 1, "pending", None), (2, 11, t, 7, 2, "pending", None)],
+        "transaction_id bigint, member_id bigint, transaction_ts timestamp, total_price int, total_weight_kg int, "
+        "status string, completed_at timestamp").selectExpr(
+        "transaction_id", "member_id", "transaction_ts", "CAST(total_price AS DECIMAL(14,2)) AS total_price",
+        "CAST(total_weight_kg AS DECIMAL(12,3)) AS total_weight_kg", "status", "completed_at")
+    roles = spark.createDataFrame([("lg-1", "logistics")], "principal string, role string")
+    grants = spark.createDataFrame([("logistics", "purchases", "update", "status"),
+                                    ("logistics", "purchases", "update", "completed_at")],
+                                   "role string, table_name string, action string, column_name string")
+    # Made-up logistics messages: counting, late, unauthorised, undated and for an unknown sale.
+    messages = spark.createDataFrame([
+        (1, t + dt.timedelta(days=1), "lg-1", t + dt.timedelta(days=1)),
+        (1, t + dt.timedelta(days=2), "lg-1", t + dt.timedelta(days=5)),
+        (2, t + dt.timedelta(days=1), "someone", t + dt.timedelta(days=1)),
+        (2, None, "lg-1", t + dt.timedelta(days=2)),
+        (99, t + dt.timedelta(days=1), "lg-1", t + dt.timedelta(days=3)),
+    ], COMPLETION_SCHEMA)
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    messages.coalesce(1).write.parquet(os.path.join(src))
+    start_fulfilment_stream(spark, src, roles, grants, out, ckpt).awaitTermination()
+    batch = apply_completions(purchases, messages, roles, grants)
+    assert sorted(map(tuple, current_purchases(spark, purchases, out).collect())) == \
+        sorted(map(tuple, batch.purchases.collect()))
+    assert sorted(map(tuple, stream_quarantine(spark, purchases, out).collect()), key=repr) == \
+        sorted(map(tuple, batch.quarantine.collect()), key=repr)

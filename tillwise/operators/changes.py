@@ -83,23 +83,18 @@ def apply_latest_completions(purchases: DataFrame, messages: DataFrame) -> DataF
             .select(*PURCHASE_COLUMNS))
 
 
-def judge_completions(messages: DataFrame, purchases: DataFrame, role_members: DataFrame,
-                      grants: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Add ``reason`` (null when the message counts) to a bounded set of messages.
+def screen_completions(messages: DataFrame, role_members: DataFrame, grants: DataFrame) -> DataFrame:
+    """Add ``reason`` for messages that cannot count whatever the sales table holds.
 
-    Meant for one micro-batch: the batch's sale ids are broadcast (after a
-    size check) against the sale ids of purchases, so purchases are scanned one
-    column wide and never shuffled.
+    'not_allowed' when the author may not update both fulfilment columns,
+    'missing_completed_at' when no completion time is given, else null. Only
+    the policy (a small, size-checked broadcast) is joined, so this suits
+    micro-batches; unknown sales are found later against the sales table.
     """
     msgs = may(messages, role_members, grants, "reported_by", "update", "purchases",
                FULFILMENT_COLUMNS, out="_permitted")
-    wanted = broadcast_if_small(messages.select("transaction_id").distinct(), max_broadcast_rows)
-    known = (purchases.select("transaction_id").join(wanted, "transaction_id")
-             .withColumn("_known", F.lit(True)))
-    return (msgs.join(known, "transaction_id", "left")
-            .withColumn("reason", F.when(~F.col("_permitted"), F.lit("not_allowed"))
-                        .when(F.col("completed_at").isNull(), F.lit("missing_completed_at"))
-                        .when(F.col("_known").isNull(), F.lit("unknown_sale")))
+    return (msgs.withColumn("reason", F.when(~F.col("_permitted"), F.lit("not_allowed"))
+                            .when(F.col("completed_at").isNull(), F.lit("missing_completed_at")))
             .select(*messages.columns, "reason"))
 
 
