@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import applications as rules
 from tillwise.functions.text import strip_ws
+from tillwise.functions.time import utc_date, utc_hour
 
 APPLICATION_KEY = ["source_file", "line_no"]
 
@@ -166,7 +167,7 @@ def hourly_run_report(applications: DataFrame, min_share: float = MIN_ACCEPTED_S
     hour whatever the data volume.
     """
     per_hour = (assess_applications(applications)
-                .groupBy(F.date_trunc("hour", "dropped_at").alias("hour"))
+                .groupBy(utc_hour("dropped_at").alias("hour"))
                 .agg(F.count_if(F.col("_accepted")).cast("bigint").alias("successful"),
                      F.count_if(~F.col("_accepted")).cast("bigint").alias("unsuccessful")))
     calendar = (per_hour.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
@@ -191,6 +192,6 @@ def contact_email(raw: Column) -> Column:
 def daily_distinct_applicants_approx(applications: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct applicant e-mails per drop day (HyperLogLog++ sketch, mergeable)."""
     return (applications
-            .select(F.to_date("dropped_at").alias("drop_date"), contact_email(F.col("email")).alias("email"))
+            .select(utc_date("dropped_at").alias("drop_date"), contact_email(F.col("email")).alias("email"))
             .groupBy("drop_date")
             .agg(F.approx_count_distinct("email", rsd).cast("double").alias("applicants_estimate")))

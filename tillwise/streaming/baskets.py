@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.functions.time import utc_date
 from tillwise.operators import baskets as ops
 from tillwise.operators.keys import assign_consecutive_ids
 from tillwise.streaming.batches import batch_path, path_exists, read_batches, write_batch
@@ -54,11 +55,11 @@ LINE_SCHEMA = T.StructType([
 def process_basket_batch(batch: DataFrame, batch_id: int, members: DataFrame, catalogue: DataFrame,
                          first_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
-    staged = batch.select(*STAGED_SCHEMA.names).withColumn("basket_date", F.to_date("basket_ts"))
+    staged = batch.select(*STAGED_SCHEMA.names).withColumn("basket_date", utc_date("basket_ts"))
     (staged.write.mode("overwrite").partitionBy("basket_date")
      .parquet(batch_path(out_dir, "staged", batch_id)))
     touched = spark.read.parquet(batch_path(out_dir, "staged", batch_id)).select(*KEY).distinct().persist()
-    dates = [r[0] for r in touched.select(F.to_date("basket_ts")).distinct().collect()]
+    dates = [r[0] for r in touched.select(utc_date("basket_ts")).distinct().collect()]
     history = (spark.read.schema(STAGED_HISTORY_SCHEMA).parquet(f"{out_dir}/staged")
                .filter((F.col("batch_id") <= batch_id) & F.col("basket_date").isin(dates)))
     rows = history.drop("batch_id", "basket_date").join(touched, KEY, "left_semi")
@@ -80,7 +81,7 @@ def process_basket_batch(batch: DataFrame, batch_id: int, members: DataFrame, ca
     top = read_batches(spark, out_dir, "id_high", HIGH_SCHEMA, before=batch_id).agg(F.max("high")).first()[0]
     start = max(first_id, (top or 0) + 1)
     new_ids = (assign_consecutive_ids(fresh, KEY, start, "transaction_id")
-               .select(*KEY, "transaction_id", F.to_date("basket_ts").alias("basket_date")))
+               .select(*KEY, "transaction_id", utc_date("basket_ts").alias("basket_date")))
     new_ids.write.mode("overwrite").partitionBy("basket_date").parquet(batch_path(out_dir, "ids", batch_id))
     written = spark.read.schema(ID_SCHEMA).parquet(batch_path(out_dir, "ids", batch_id))
     write_batch(written.agg(F.coalesce(F.max("transaction_id"), F.lit(start - 1)).alias("high")),
