@@ -13,7 +13,8 @@ from tillwise.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="tillwise-tests", shuffle_partitions=8,
-                            conf={"spark.driver.memory": "4g"})
+                            conf={"spark.driver.memory": "4g",
+                                  "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tillwise-test-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-test-ckpt-"))
