@@ -121,3 +121,17 @@ def test_fulfilment_stream_quarantine_matches_batch(spark, scratch):
         sorted(map(tuple, batch.purchases.collect()))
     assert sorted(map(tuple, stream_quarantine(spark, purchases, out).collect()), key=repr) == \
         sorted(map(tuple, batch.quarantine.collect()), key=repr)
+
+
+def test_stream_numbers_lines_across_file_splits(spark, scratch):
+    drop, out, ckpt = (os.path.join(scratch, p) for p in ("drop", "out", "ckpt"))
+    # Made-up applicants, enough rows for the file to be split.
+    body = "".join(f'"Ada Tan{i}","a{i}@example.com","1974-09-10","12345678"\n' for i in range(400))
+    _land(drop, "big.csv", HEADER + body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        start_application_stream(spark, drop, out, ckpt, multiline=False).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = sorted((r.line_no, r.first_name, r.last_name) for r in stream_records(spark, out).collect())
+    assert rows == [(i + 1, "Ada", f"Tan{i}") for i in range(400)]

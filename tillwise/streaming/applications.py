@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators import applications as ops
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources.csv_drops import APPLICATION_FIELDS, _as_text
 from tillwise.streaming.batches import read_batches, write_batch
 
@@ -37,17 +38,23 @@ VERDICT_SCHEMA = T.StructType([T.StructField("successful", T.LongType()),
                                T.StructField("passed", T.BooleanType())])
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """Add 1-based line numbers per file to rows of unsplit files read with their header.
+def number_lines(batch: DataFrame, max_broadcast_splits: int = 200_000) -> DataFrame:
+    """Add 1-based line numbers per file to rows read with their header.
 
-    Rows keep their read order inside a file, so numbering by the generated
-    position within each file restores the line order; a file is one drop and
-    is read by one task anyway.
+    Each file split contributes one row (its first position and row count);
+    a split's offset is the count of the splits before it in its file. Rows
+    then take offset + position within the split, so no file's rows are ever
+    gathered and sorted in one task.
     """
-    in_file = Window.partitionBy("source_file").orderBy("_pos")
-    return (batch.withColumn("_pos", F.monotonically_increasing_id())
-            .withColumn("line_no", F.row_number().over(in_file).cast("int"))
-            .drop("_pos"))
+    positioned = batch.withColumn("_pos", F.monotonically_increasing_id())
+    splits = (positioned.groupBy("source_file", "_block")
+              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+               .drop("_rows"))
+    return (positioned.join(broadcast_if_small(offsets, max_broadcast_splits), ["source_file", "_block"])
+            .withColumn("line_no", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .drop("_pos", "_first", "_before", "_block"))
 
 
 def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str,
@@ -55,8 +62,8 @@ def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str,
     """Clean one micro-batch of drop files and record its outputs and verdict."""
     spark = batch.sparkSession
     seen = read_batches(spark, out_dir, "ledger", LEDGER_SCHEMA, before=batch_id).select("source_file")
-    fresh = batch.join(seen, "source_file", "left_anti")
-    records = ops.clean_applications(number_lines(fresh))
+    fresh = number_lines(batch).join(seen, "source_file", "left_anti")
+    records = ops.clean_applications(fresh)
     write_batch(records, out_dir, "records", batch_id)
     stored = spark.read.parquet(f"{out_dir}/records/batch_id={batch_id}")
     if stored.limit(1).count() == 0:
@@ -74,14 +81,19 @@ def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str,
 
 def start_application_stream(spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str,
                              files_per_batch: int | None = None, available_now: bool = True,
-                             interval: str = "1 hour") -> StreamingQuery:
-    """Start the drop-folder stream; with ``available_now`` it stops once the folder is drained."""
+                             interval: str = "1 hour", multiline: bool = True) -> StreamingQuery:
+    """Start the drop-folder stream; with ``available_now`` it stops once the folder is drained.
+
+    ``multiline`` allows quoted line breaks inside values; such files are read
+    whole by one task, while without it large files are split.
+    """
     reader = (spark.readStream.schema(INPUT_SCHEMA)
-              .option("header", True).option("enforceSchema", False).option("multiLine", True)
+              .option("header", True).option("enforceSchema", False).option("multiLine", multiline)
               .option("escape", '"').option("pathGlobFilter", "*.csv"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.csv(drop_dir).select(*APPLICATION_FIELDS, F.col("_metadata.file_name").alias("source_file"))
+    stream = reader.csv(drop_dir).select(*APPLICATION_FIELDS, F.col("_metadata.file_name").alias("source_file"),
+                                         F.col("_metadata.file_block_start").alias("_block"))
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_drop_batch(df, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
