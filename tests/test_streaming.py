@@ -135,3 +135,15 @@ def test_stream_numbers_lines_across_file_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     rows = sorted((r.line_no, r.first_name, r.last_name) for r in stream_records(spark, out).collect())
     assert rows == [(i + 1, "Ada", f"Tan{i}") for i in range(400)]
+
+
+def test_earliest_copy_wins_within_one_micro_batch(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    png = bytes.fromhex("89504E470D0A1A0A") + b"\x00" * 24
+    t0 = dt.datetime(2026, 5, 1, 12, 0)
+    # Made-up copies of one upload that disagree: the later one has a broken type.
+    early = (5, "stream", "raw/5.png", t0, t0, "image/png", len(png), png, 0, 1)
+    late = (5, "stream", "raw/5.png", t0, t0 + dt.timedelta(hours=1), "text/plain", len(png), png, 0, 2)
+    _uploads(spark, [late, early]).coalesce(1).write.parquet(src)
+    start_upload_stream(spark, src, out, ckpt).awaitTermination()
+    assert [(r.upload_id, r.outcome) for r in stream_outcomes(spark, out).collect()] == [(5, "processed")]

@@ -1,17 +1,23 @@
 """Both upload feeds ingested as one stream.
 
-Redelivered messages are dropped with Spark's streaming de-duplication on
-upload_id, whose state lives in the checkpoint and so survives restarts; the
-watermark on arrival time bounds that state to a horizon well beyond the
-longest redelivery delay. Each micro-batch validates its uploads and writes
+Redelivered messages are collapsed by a keyed stateful step on upload_id:
+the first micro-batch that sees an upload emits its earliest copy (by arrival,
+then stream position) and records the upload in state kept in the
+checkpoint, so later copies, even after a restart, are dropped. State expires
+once the arrival-time watermark passes a horizon well beyond the longest
+redelivery delay. Each micro-batch then validates its uploads and writes
 outcomes, dead letters and date-partitioned metadata to per-batch folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.operators import uploads as ops
 from tillwise.streaming.batches import batch_path, read_batches, write_batch
@@ -27,6 +33,41 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()), T.Struc
                                T.StructField("reason", T.StringType())])
 
 
+SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+_ORDER = ["received_at", "topic_partition", "topic_offset"]
+
+
+def _horizon_ms(horizon: str) -> int:
+    count, unit = horizon.split()
+    return int(count) * {"day": 86_400_000, "days": 86_400_000, "hour": 3_600_000, "hours": 3_600_000}[unit]
+
+
+def first_copies(stream: DataFrame, redelivery_horizon: str = "30 days") -> DataFrame:
+    """Each upload_id once: its earliest copy, from the first micro-batch that sees it."""
+    horizon = _horizon_ms(redelivery_horizon)
+
+    def keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        copies = pd.concat(list(frames), ignore_index=True)
+        first = copies.sort_values(_ORDER, na_position="last", kind="mergesort").head(1)
+        state.update((True,))
+        arrived = pd.Timestamp(first["received_at"].iloc[0])
+        arrived_ms = int(arrived.value // 1_000_000) if pd.notna(arrived) else state.getCurrentWatermarkMs()
+        state.setTimeoutTimestamp(max(arrived_ms, state.getCurrentWatermarkMs()) + horizon)
+        yield first
+
+    return (stream.withWatermark("received_at", redelivery_horizon)
+            .groupBy("upload_id")
+            .applyInPandasWithState(keep_first, UPLOAD_SCHEMA, SEEN_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
 def process_upload_batch(batch: DataFrame, batch_id: int, out_dir: str, max_bytes: int = ops.MAX_BYTES) -> None:
     checked = ops.validate_uploads(batch, max_bytes)
     write_batch(checked.select("upload_id", "outcome", "reason"), out_dir, "outcomes", batch_id)
@@ -42,9 +83,7 @@ def start_upload_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    unique = (reader.parquet(source_dir)
-              .withWatermark("received_at", redelivery_horizon)
-              .dropDuplicatesWithinWatermark(["upload_id"]))
+    unique = first_copies(reader.parquet(source_dir), redelivery_horizon)
     writer = (unique.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_upload_batch(df, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
