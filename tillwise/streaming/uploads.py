@@ -54,8 +54,10 @@ def first_copies(stream: DataFrame, redelivery_horizon: str = "30 days") -> Data
             for _ in frames:
                 pass
             return
-        copies = pd.concat(list(frames), ignore_index=True)
-        first = copies.sort_values(_ORDER, na_position="last", kind="mergesort").head(1)
+        parts = list(frames)
+        copies = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        first = copies if len(copies) == 1 else \
+            copies.sort_values(_ORDER, na_position="last", kind="mergesort").head(1)
         state.update((True,))
         arrived = pd.Timestamp(first["received_at"].iloc[0])
         arrived_ms = int(arrived.value // 1_000_000) if pd.notna(arrived) else state.getCurrentWatermarkMs()
