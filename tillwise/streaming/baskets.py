@@ -77,7 +77,8 @@ def process_basket_batch(batch: DataFrame, batch_id: int, members: DataFrame, ca
                 else spark.createDataFrame([], ID_HISTORY_SCHEMA))
     issued = registry.filter(F.col("batch_id") < batch_id).select(*KEY, "transaction_id")
     accepted = judged.accepted.join(issued, KEY, "left")
-    fresh = accepted.filter(F.col("transaction_id").isNull()).drop("transaction_id")
+    # Kept for the key assignment and released with the batch's other frames.
+    fresh = accepted.filter(F.col("transaction_id").isNull()).drop("transaction_id").persist()
     top = read_batches(spark, out_dir, "id_high", HIGH_SCHEMA, before=batch_id).agg(F.max("high")).first()[0]
     start = max(first_id, (top or 0) + 1)
     new_ids = (assign_consecutive_ids(fresh, KEY, start, "transaction_id")
@@ -97,7 +98,7 @@ def process_basket_batch(batch: DataFrame, batch_id: int, members: DataFrame, ca
     write_batch(headers, out_dir, "headers", batch_id)
     write_batch(ops.line_rows(judged.kept, loaded), out_dir, "lines", batch_id)
     write_batch(judged.quarantine, out_dir, "quarantine", batch_id)
-    for frame in (accepted_now, kept_now, quarantine_now, touched):
+    for frame in (accepted_now, kept_now, quarantine_now, touched, fresh):
         frame.unpersist()
 
 
