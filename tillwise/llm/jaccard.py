@@ -33,6 +33,8 @@ from tillwise.llm.words import mix, slices
 ALIKE_PERCENT = 85
 GROUP_KEYS = 100_000
 PIVOT_ROUNDS = 2
+#: Sets of one region that a task compares with each other at a time.
+BLOCK_SETS = 800
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,6 +98,36 @@ def _similar_texts(alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
+def _near_in_regions(alike: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of sets of different classes that share a region and whose profiles may belong to similar sets."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("region")
+        region, sets, label, size, own = (group.column(c).to_numpy() for c in ("region", "set", "label", "size", "own"))
+        counts = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(len(sets), -1)
+        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+        found = [np.zeros((2, 0), np.int64)]
+        for members in np.split(np.arange(len(sets)), np.flatnonzero(np.diff(region)) + 1):
+            left, right = members[own[members] == low], members[own[members] == high]
+            # The overlap of counts cut off at a few levels is a product of matrices, and never less than that of the sets.
+            levels = np.arange(6)
+            a, b = ((counts[side][:, :, None] > levels).reshape(len(side), -1).astype(np.float32) for side in (left, right))
+            apart = a.sum(1)[:, None] + b.sum(1) - 2 * (a @ b.T)
+            total = size[left][:, None] + size[right]
+            near = ((100 + alike) * apart <= (100 - alike) * total) & (label[left][:, None] != label[right])
+            near &= 100 * np.minimum(size[left][:, None], size[right]) >= alike * np.maximum(size[left][:, None], size[right])
+            i, j = np.nonzero(near)
+            i, j = left[i], right[j]
+            for at in range(0, len(i), 50_000):
+                x, y = i[at : at + 50_000], j[at : at + 50_000]
+                apart = np.abs(counts[x].astype(np.int16) - counts[y]).sum(1, dtype=np.int64)
+                kept = (100 + alike) * apart <= (100 - alike) * (size[x] + size[y])
+                pair = np.stack([sets[x[kept]], sets[y[kept]]])
+                found.append(np.sort(pair, axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": a, "b": b})
+    return run
+
+
 class _Verifier:
     """Finds which pairs of sets are similar, by their profiles first and then by their whole texts."""
 
@@ -106,6 +138,18 @@ class _Verifier:
             F.col("_set").alias("set"), "text", F.col("n_shingles").alias("size"), F.col("_profile").alias("profile"))
         self._texts, self._alike = stage(texts, "region-texts"), alike
 
+    def near_in_regions(self, open_: DataFrame) -> DataFrame:
+        """Candidate pairs (a, b) within regions; a large region is compared in pairs of blocks."""
+        profile = self._texts.select("set", "size", "profile").dropDuplicates(["set"])
+        blocks = open_.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+        rows = open_.select("region", "set", "label").join(blocks, "region").join(profile, "set").withColumn(
+            "own", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+            "region", "set", "label", "size", "profile", "own", F.least("own", "other").alias("low"),
+            F.greatest("own", "other").alias("high"))
+        spread = F.pmod(F.xxhash64("region"), F.lit(1 + open_.count() // BLOCK_SETS)).alias("group")
+        return rows.groupBy(spread, "low", "high").applyInArrow(_near_in_regions(self._alike), "a long, b long")
+
     def similar(self, pairs: DataFrame) -> DataFrame:
         def side(name: str, *columns: str) -> DataFrame:
             return self._texts.select(F.col("set").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
@@ -147,9 +191,7 @@ def link_documents(docs: DataFrame, alike: int = ALIKE_PERCENT) -> DataFrame:
             pairs = open_.join(pivots, "region").filter("label != pivot.label").select(
                 F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b"))
         else:
-            other = open_.select("region", F.col("set").alias("b"), F.col("label").alias("other"))
-            pairs = open_.withColumnRenamed("set", "a").join(other, "region").filter("a < b AND label != other").select(
-                "a", "b")
+            pairs = verifier.near_in_regions(open_)
         found = stage(verifier.similar(pairs), "similar")
         links = found if links is None else links.union(found)
         labels = label_components(links)
