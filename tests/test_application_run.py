@@ -112,3 +112,11 @@ def test_gate_threshold(ok, bad, passes):
 def test_stamp_for_hour():
     import datetime as dt
     assert stamp_for(dt.datetime(2026, 5, 3, 19, 42, 7)) == "20260503_190000"
+
+
+def test_fields_behind_many_other_columns_are_found(spark, scratch):
+    drop = os.path.join(scratch, "drop")
+    extra = [f"extra{i}" for i in range(40)]
+    _write(drop, "wide.csv", ",".join([*extra, "name", "email", "date_of_birth", "mobile_no"]) + "\n"
+           + _csv_line(tuple(extra) + ADULT))
+    assert [(r.name, r.mobile_no) for r in read_applications(spark, drop).collect()] == [(ADULT[0], ADULT[3])]

@@ -31,12 +31,12 @@ def contact_keys(applications: DataFrame) -> DataFrame:
             .filter(F.col("key").isNotNull()).distinct())
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """Label every node of a (node, key) bipartite graph with the smallest node of its component."""
     checkpoint_root(pairs.sparkSession)
     pairs = pairs.checkpoint(eager=True)
     labels = pairs.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_label = (pairs.join(labels, "node")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         proposed = (pairs.join(key_label, "key")
@@ -56,7 +56,6 @@ def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated.drop("_moved")
         if moved == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def repeat_applicant_clusters(applications: DataFrame) -> DataFrame:
