@@ -81,13 +81,14 @@ def test_redelivered_upload_after_restart_is_processed_once(spark, scratch):
             os.replace(os.path.join(src, "batch-0", name), os.path.join(src, "0-" + name))
     start_upload_stream(spark, src, out, ckpt).awaitTermination()
     again = first[:4] + (t0 + dt.timedelta(days=2),) + first[5:]
-    _uploads(spark, [again]).write.mode("overwrite").parquet(os.path.join(src, "batch-1"))
+    overdue = (3, "api", "raw/3.png", t0, t0 - dt.timedelta(days=45), "image/png", len(png), png, None, None)
+    _uploads(spark, [again, overdue]).write.mode("overwrite").parquet(os.path.join(src, "batch-1"))
     for name in os.listdir(os.path.join(src, "batch-1")):
         if name.endswith(".parquet"):
             os.replace(os.path.join(src, "batch-1", name), os.path.join(src, "1-" + name))
     start_upload_stream(spark, src, out, ckpt).awaitTermination()
     got = sorted((r.upload_id, r.outcome, r.reason) for r in stream_outcomes(spark, out).collect())
-    assert got == [(1, "processed", None), (2, "dead_letter", "bad_signature")]
+    assert got == [(1, "processed", None), (2, "dead_letter", "bad_signature"), (3, "processed", None)]
 
 
 def test_fulfilment_stream_quarantine_matches_batch(spark, scratch):

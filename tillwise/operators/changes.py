@@ -61,7 +61,7 @@ def apply_completions(purchases: DataFrame, completions: DataFrame, role_members
     columns = completions.columns
     refused = msgs.filter(~F.col("_permitted")).select(*columns, F.lit("not_allowed").alias("reason"))
     undated = (msgs.filter(F.col("_permitted") & F.col("completed_at").isNull())
-               .select(*columns, F.lit("missing_completed_at").alias("reason")))
+               .select(*columns, F.lit("no_completion_time").alias("reason")))
     unknown = (candidates.join(purchases.select("transaction_id"), "transaction_id", "left_anti")
                .select(*columns, F.lit("unknown_sale").alias("reason")))
     return Fulfilment(updated, refused.unionByName(undated).unionByName(unknown))
@@ -87,14 +87,14 @@ def screen_completions(messages: DataFrame, role_members: DataFrame, grants: Dat
     """Add ``reason`` for messages that cannot count whatever the sales table holds.
 
     'not_allowed' when the author may not update both fulfilment columns,
-    'missing_completed_at' when no completion time is given, else null. Only
+    'no_completion_time' when no completion time is given, else null. Only
     the policy (a small, size-checked broadcast) is joined, so this suits
     micro-batches; unknown sales are found later against the sales table.
     """
     msgs = may(messages, role_members, grants, "reported_by", "update", "purchases",
                FULFILMENT_COLUMNS, out="_permitted")
     return (msgs.withColumn("reason", F.when(~F.col("_permitted"), F.lit("not_allowed"))
-                            .when(F.col("completed_at").isNull(), F.lit("missing_completed_at")))
+                            .when(F.col("completed_at").isNull(), F.lit("no_completion_time")))
             .select(*messages.columns, "reason"))
 
 

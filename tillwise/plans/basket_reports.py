@@ -40,13 +40,17 @@ def basket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The same results in DuckDB SQL.
 
 BASKET_MEMBER_RESOLUTION_SQL = """
-SELECT b.membership_id, b.basket_ts, (SELECT min(m.member_id) FROM members m
-                                       WHERE m.membership_id = b.membership_id) AS member_id
-FROM (SELECT DISTINCT membership_id, basket_ts FROM baskets) b
+WITH holders AS (
+  SELECT membership_id, min(member_id) AS member_id FROM members GROUP BY membership_id
+)
+SELECT DISTINCT baskets.membership_id, basket_ts, holders.member_id
+FROM baskets LEFT JOIN holders USING (membership_id)
 """
 
 _JUDGED_BASKETS_SQL = """
-WITH staged AS (
+WITH holders AS (
+  SELECT membership_id, min(member_id) AS member_id FROM members GROUP BY membership_id
+), staged AS (
   SELECT DISTINCT membership_id, basket_ts, item_name, manufacturer_name, quantity, received_at FROM baskets
 ), cat AS (
   SELECT item_name, manufacturer_name, min(item_id) AS item_id, arg_min(cost, item_id) AS cost,
@@ -58,10 +62,8 @@ WITH staged AS (
   SELECT membership_id, basket_ts, item_id, count(*) AS n, bool_or(coalesce(quantity <= 0, true)) AS bad
   FROM matched GROUP BY ALL
 ), verdict AS (
-  SELECT p.membership_id, p.basket_ts,
-         (SELECT min(member_id) FROM members m WHERE m.membership_id = p.membership_id) AS member_id,
-         bool_or(p.bad) AS bad_quantity, bool_or(p.n > 1) AS repeated_item
-  FROM per_item p GROUP BY ALL
+  SELECT membership_id, basket_ts, holders.member_id, bool_or(bad) AS bad_quantity, bool_or(n > 1) AS repeated_item
+  FROM per_item LEFT JOIN holders USING (membership_id) GROUP BY ALL
 ), judged AS (
   SELECT *, CASE WHEN member_id IS NULL THEN 'unknown_member' WHEN bad_quantity THEN 'bad_quantity'
                  WHEN repeated_item THEN 'repeated_item' END AS reason

@@ -28,6 +28,11 @@ def fulfilment_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulfilment(spark, tables_dir).purchases
 
 
+def fulfilment_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct logistics message that cannot complete a sale, with the reason."""
+    return fulfilment(spark, tables_dir).quarantine.distinct()
+
+
 def catalogue_changes(spark: SparkSession, tables_dir: str, kinds=("insert", "update", "delete"),
                       sequential_deletes: bool = True) -> ops.CatalogueChanges:
     roles, grants = _policy(spark, tables_dir)

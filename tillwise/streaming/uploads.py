@@ -3,10 +3,11 @@
 Redelivered messages are collapsed by a keyed stateful step on upload_id:
 the first micro-batch that sees an upload emits its earliest copy (by arrival,
 then stream position) and records the upload in state kept in the
-checkpoint, so later copies, even after a restart, are dropped. State expires
-once the arrival-time watermark passes a horizon well beyond the longest
-redelivery delay. Each micro-batch then validates its uploads and writes
-outcomes, dead letters and date-partitioned metadata to per-batch folders.
+checkpoint, so later copies, even after a restart, are dropped. State never
+expires: an upload counts however late it arrives, and a copy never counts
+again. It holds one flag per upload. Each micro-batch then validates its uploads
+and writes outcomes, dead letters and date-partitioned metadata to per-batch
+folders.
 """
 
 from __future__ import annotations
@@ -37,19 +38,10 @@ SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 _ORDER = ["received_at", "topic_partition", "topic_offset"]
 
 
-def _horizon_ms(horizon: str) -> int:
-    count, unit = horizon.split()
-    return int(count) * {"day": 86_400_000, "days": 86_400_000, "hour": 3_600_000, "hours": 3_600_000}[unit]
-
-
-def first_copies(stream: DataFrame, redelivery_horizon: str = "30 days") -> DataFrame:
+def first_copies(stream: DataFrame) -> DataFrame:
     """Each upload_id once: its earliest copy, from the first micro-batch that sees it."""
-    horizon = _horizon_ms(redelivery_horizon)
 
     def keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         if state.exists:
             for _ in frames:
                 pass
@@ -59,15 +51,10 @@ def first_copies(stream: DataFrame, redelivery_horizon: str = "30 days") -> Data
         first = copies if len(copies) == 1 else \
             copies.sort_values(_ORDER, na_position="last", kind="mergesort").head(1)
         state.update((True,))
-        arrived = pd.Timestamp(first["received_at"].iloc[0])
-        arrived_ms = int(arrived.value // 1_000_000) if pd.notna(arrived) else state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(arrived_ms, state.getCurrentWatermarkMs()) + horizon)
         yield first
 
-    return (stream.withWatermark("received_at", redelivery_horizon)
-            .groupBy("upload_id")
-            .applyInPandasWithState(keep_first, UPLOAD_SCHEMA, SEEN_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return stream.groupBy("upload_id").applyInPandasWithState(
+        keep_first, UPLOAD_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def process_upload_batch(batch: DataFrame, batch_id: int, out_dir: str, max_bytes: int = ops.MAX_BYTES) -> None:
@@ -79,13 +66,13 @@ def process_upload_batch(batch: DataFrame, batch_id: int, out_dir: str, max_byte
 
 
 def start_upload_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                        redelivery_horizon: str = "30 days", files_per_batch: int | None = None,
-                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
     """Stream uploads (Parquet files) from ``source_dir``, each upload_id processed once."""
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    unique = first_copies(reader.parquet(source_dir), redelivery_horizon)
+    unique = first_copies(reader.parquet(source_dir))
     writer = (unique.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_upload_batch(df, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
