@@ -1,15 +1,14 @@
-"""Publishing jobs: judge a batch of changes, check the result, write new snapshots.
+"""Publishing jobs: judge a batch of changes, check the result, publish the tables together.
 
-Every job reads the newest snapshot of the tables it changes and publishes the
-next version; the snapshot being read is never overwritten. Results are
-materialised once (checkpointed) before any check, so the checks and the
-writes see the same rows, and nothing is published when a check fails.
+Every job reads the current tables of a database folder, writes new ones beside
+them and makes all of them current with one commit, quarantined or refused rows
+included. A job that fails before the commit changes nothing and can simply run
+again. Results are materialised once (checkpointed) before any check, so the
+checks and the writes see the same rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import baskets as basket_ops
@@ -29,73 +28,57 @@ def _refuse_violations(df: DataFrame, table: str) -> None:
         raise PublishRefused(f"{table} would break its constraints, for example {[tuple(r) for r in bad]}")
 
 
-@dataclass
-class Published:
-    versions: dict[str, int]
-
-
-def publish_fulfilment(spark: SparkSession, purchases_root: str, completions: DataFrame,
-                       role_members: DataFrame, grants: DataFrame, quarantine_root: str) -> Published:
-    """Apply completion messages to the newest purchases snapshot and publish the next one.
+def publish_fulfilment(spark: SparkSession, database: str, completions: DataFrame,
+                       role_members: DataFrame, grants: DataFrame) -> int:
+    """Apply completion messages to purchases; messages that do not count go to ``fulfilment_quarantine``.
 
     Only status and completed_at change, and only to valid values, so rows
-    that were already dirty are carried over as they were. Messages that do
-    not count are published to ``quarantine_root`` with their reason.
+    that were already dirty are carried over as they were.
     """
     checkpoint_root(spark)
-    current = snapshots.read_latest(spark, purchases_root)
+    current = snapshots.read_published(spark, database, "purchases")
     result = change_ops.apply_completions(current, completions, role_members, grants)
-    purchases = result.purchases.checkpoint(eager=True)
-    quarantine = result.quarantine.checkpoint(eager=True)
-    version = snapshots.publish(purchases, purchases_root)
-    snapshots.publish(quarantine, quarantine_root)
-    return Published({"purchases": version})
+    return snapshots.publish_tables(spark, database, {
+        "purchases": result.purchases, "fulfilment_quarantine": result.quarantine})
 
 
-def publish_catalogue_changes(spark: SparkSession, catalogue_root: str, changes: DataFrame,
-                              sold_items: DataFrame, role_members: DataFrame, grants: DataFrame,
-                              outcomes_root: str) -> Published:
-    """Judge every catalogue request in order, then publish the catalogue and the outcomes.
+def publish_catalogue_changes(spark: SparkSession, database: str, changes: DataFrame, sold_items: DataFrame,
+                              role_members: DataFrame, grants: DataFrame) -> int:
+    """Judge every catalogue request in order; publish the catalogue with each request's outcome.
 
     Past sale lines are untouched: they carry their own price and weight
     snapshots, so corrections apply to future sales only.
     """
     checkpoint_root(spark)
-    current = snapshots.read_latest(spark, catalogue_root)
+    current = snapshots.read_published(spark, database, "catalogue")
     judged = change_ops.judge_catalogue_changes(current, changes, sold_items, role_members, grants)
     catalogue = judged.catalogue.checkpoint(eager=True)
     outcomes = judged.outcomes.checkpoint(eager=True)
     _refuse_violations(catalogue.join(outcomes.filter("action = 'insert' AND outcome = 'applied'")
                                       .select("item_id"), "item_id", "left_semi"), "catalogue")
-    version = snapshots.publish(catalogue, catalogue_root)
-    snapshots.publish(outcomes, outcomes_root)
-    return Published({"catalogue": version})
+    return snapshots.publish_tables(spark, database, {"catalogue": catalogue, "catalogue_outcomes": outcomes})
 
 
-def publish_basket_load(spark: SparkSession, staged: DataFrame, members: DataFrame, catalogue: DataFrame,
-                        purchases_root: str, lines_root: str, quarantine_root: str) -> Published:
-    """Load staged baskets: append headers and lines as new snapshots, quarantine refused baskets.
+def publish_basket_load(spark: SparkSession, database: str, staged: DataFrame, members: DataFrame,
+                        catalogue: DataFrame) -> int:
+    """Load staged baskets: append headers and lines, and keep refused baskets in ``basket_quarantine``.
 
     New headers and lines are checked against the table constraints first; a
     single violation refuses the whole load.
     """
     checkpoint_root(spark)
-    purchases = snapshots.read_latest(spark, purchases_root)
-    lines = snapshots.read_latest(spark, lines_root)
+    purchases = snapshots.read_published(spark, database, "purchases")
+    lines = snapshots.read_published(spark, database, "purchase_items")
     load = basket_ops.load_baskets(staged, members, catalogue, purchases)
-    # A basket's purchase time becomes the sale's transaction time.
-    headers = load.headers.withColumnRenamed("basket_ts", "transaction_ts").checkpoint(eager=True)
-    new_lines = load.lines.checkpoint(eager=True)
-    quarantine = load.quarantine.checkpoint(eager=True)
     header_cols = change_ops.PURCHASE_COLUMNS
     line_cols = ["transaction_id", "item_id", "quantity", "unit_price", "unit_weight_kg"]
-    _refuse_violations(headers.select(*header_cols), "purchases")
-    _refuse_violations(new_lines.select(*line_cols), "purchase_items")
-    versions = {
-        "purchases": snapshots.publish(purchases.select(*header_cols).unionByName(headers.select(*header_cols)),
-                                       purchases_root),
-        "purchase_items": snapshots.publish(lines.select(*line_cols).unionByName(new_lines.select(*line_cols)),
-                                            lines_root),
-    }
-    snapshots.publish(quarantine, quarantine_root)
-    return Published(versions)
+    # A basket's purchase time becomes the sale's transaction time.
+    headers = (load.headers.withColumnRenamed("basket_ts", "transaction_ts").select(*header_cols)
+               .checkpoint(eager=True))
+    new_lines = load.lines.select(*line_cols).checkpoint(eager=True)
+    _refuse_violations(headers, "purchases")
+    _refuse_violations(new_lines, "purchase_items")
+    return snapshots.publish_tables(spark, database, {
+        "purchases": purchases.select(*header_cols).unionByName(headers),
+        "purchase_items": lines.select(*line_cols).unionByName(new_lines),
+        "basket_quarantine": load.quarantine})
