@@ -7,7 +7,6 @@ import os
 import time
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tillwise.operators.applications import QualityGateError
 from tillwise.streaming.applications import check_verdicts, start_application_stream, stream_records
@@ -57,11 +56,28 @@ def test_failed_gate_is_recorded_then_raised(spark, scratch):
         check_verdicts(spark, out)
 
 
-def test_header_drift_stops_the_stream(spark, scratch):
+def test_columns_bind_by_each_files_own_header(spark, scratch):
     drop, out, ckpt = (os.path.join(scratch, p) for p in ("drop", "out", "ckpt"))
-    _land(drop, "a.csv", "email,name,date_of_birth,mobile_no\n" + ADULT)
-    with pytest.raises(StreamingQueryException):
-        _run(spark, drop, out, ckpt)
+    _land(drop, "a.csv", HEADER + ADULT)
+    # Made-up applicant in a file with reordered and extra columns.
+    _land(drop, "b.csv", "mobile_no,extra,email,name,date_of_birth\n12345678,x,ada@example.com,Ada Tan,1974-09-10\n")
+    start_application_stream(spark, drop, out, ckpt).awaitTermination()
+    first, second = stream_records(spark, out).orderBy("source_file").drop("source_file").collect()
+    assert first == second and first.accepted
+
+
+def test_new_file_without_rows_fails_the_gate_and_relanding_does_not(spark, scratch):
+    drop, out, ckpt = (os.path.join(scratch, p) for p in ("drop", "out", "ckpt"))
+    _land(drop, "a.csv", HEADER + ADULT)
+    _run(spark, drop, out, ckpt)
+    time.sleep(1.1)
+    _land(drop, "a.csv", HEADER + ADULT)
+    _run(spark, drop, out, ckpt)
+    check_verdicts(spark, out)
+    _land(drop, "empty.csv", HEADER)
+    _run(spark, drop, out, ckpt)
+    with pytest.raises(QualityGateError):
+        check_verdicts(spark, out)
 
 
 def _uploads(spark, rows):

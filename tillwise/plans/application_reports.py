@@ -16,17 +16,15 @@ from tillwise.operators import applications as ops
 from tillwise.operators.clusters import repeat_applicant_clusters as cluster_applicants
 from tillwise.sources.tables import read_table
 
-RAW_COLUMNS = ("source_file", "line_no", "dropped_at", "name", "email", "date_of_birth", "mobile_no")
-
-
-def load_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct applications, one per (source_file, line_no)."""
-    return ops.distinct_applications(read_table(spark, tables_dir, "applications", *RAW_COLUMNS))
+def load_applications(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct applications, one per (source_file, line_no), with only the raw columns asked for."""
+    return ops.distinct_applications(
+        read_table(spark, tables_dir, "applications", *ops.APPLICATION_KEY, *columns))
 
 
 def applicant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last name of every application after removing titles and suffixes."""
-    apps = load_applications(spark, tables_dir)
+    apps = load_applications(spark, tables_dir, "name")
     return apps.select("source_file", "line_no",
                        rules.first_name(F.col("name")).alias("first_name"),
                        rules.last_name(F.col("name")).alias("last_name"))
@@ -34,38 +32,40 @@ def applicant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def birthday_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every application's birthday as yyyyMMdd, or null when no accepted layout fits."""
-    apps = load_applications(spark, tables_dir)
+    apps = load_applications(spark, tables_dir, "date_of_birth")
     return apps.select("source_file", "line_no", rules.birthday(F.col("date_of_birth")).alias("birthday"))
 
 
 def adult_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each applicant was at least 18 on 1 January 2022."""
-    apps = load_applications(spark, tables_dir)
+    apps = load_applications(spark, tables_dir, "date_of_birth")
     return apps.select("source_file", "line_no",
                        rules.above_age(rules.birthday(F.col("date_of_birth"))).alias("above_18"))
 
 
 def mobile_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each mobile number is exactly eight ASCII digits after trimming."""
-    apps = load_applications(spark, tables_dir)
+    apps = load_applications(spark, tables_dir, "mobile_no")
     return apps.select("source_file", "line_no", rules.mobile_valid(F.col("mobile_no")).alias("mobile_valid"))
 
 
 def email_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each e-mail has a local part and a .com or .net ending."""
-    apps = load_applications(spark, tables_dir)
+    apps = load_applications(spark, tables_dir, "email")
     return apps.select("source_file", "line_no", rules.email_valid(F.col("email")).alias("email_valid"))
 
 
 def clean_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned, validated record of every application with its outcome."""
-    return ops.clean_applications(load_applications(spark, tables_dir))
+    return ops.clean_applications(load_applications(spark, tables_dir, *ops.RAW_TEXT))
 
 
 def membership_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The membership ID minted for every accepted application."""
-    clean = clean_applications(spark, tables_dir)
-    return clean.filter("accepted").select("source_file", "line_no", "membership_id")
+    raw = read_table(spark, tables_dir, "applications", *ops.APPLICATION_KEY, *ops.RAW_TEXT)
+    # Copies of a row have equal IDs. Judging after the maximum keeps the rules from running twice.
+    minted = ops.clean_applications(raw).groupBy(*ops.APPLICATION_KEY).agg(F.max("membership_id").alias("membership_id"))
+    return minted.filter("membership_id IS NOT NULL")
 
 
 def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,17 +75,17 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many applications fail each of the five acceptance rules."""
-    return ops.rejection_reasons(load_applications(spark, tables_dir))
+    return ops.rejection_reasons(load_applications(spark, tables_dir, *ops.RAW_TEXT))
 
 
 def date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per birthday layout, how many values have a first or second number above 12."""
-    return ops.date_format_profile(load_applications(spark, tables_dir))
+    return ops.date_format_profile(load_applications(spark, tables_dir, "date_of_birth"))
 
 
 def hourly_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly drop slot: outcome counts, accepted share and gate verdict."""
-    return ops.hourly_run_report(load_applications(spark, tables_dir))
+    return ops.hourly_run_report(load_applications(spark, tables_dir, "dropped_at", *ops.RAW_TEXT))
 
 
 def daily_distinct_applicants_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def daily_distinct_applicants_approx(spark: SparkSession, tables_dir: str) -> Da
 
 def repeat_applicant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applications of the same applicant, linked transitively by shared e-mails or mobiles."""
-    return cluster_applicants(load_applications(spark, tables_dir))
+    return cluster_applicants(load_applications(spark, tables_dir, "email", "mobile_no"))
 
 
 # ---------------------------------------------------------------------------

@@ -1,12 +1,11 @@
 """Application drops processed as a file stream.
 
-The drop folder is a file source with a fixed four-column schema; a file
-whose header differs fails the stream instead of silently shifting columns.
-Each micro-batch numbers the rows of its files, cleans them, and writes the
-batch's records, accepted and rejected CSVs and gate verdict to its own
-folders. A ledger of processed file names makes every file count once, even
-when a file lands again under the same name or a batch is replayed after a
-restart. Gate verdicts are recorded inside the batch and raised afterwards,
+The stream carries the paths of arriving files, not their rows. Each
+micro-batch drops the files whose names it has processed before, reads the new
+ones with their columns bound by each file's own header, and writes the batch's
+records, accepted and rejected CSVs and gate verdict to its own folders. Since
+files are known by name, a new file without rows still gets its (failed)
+verdict, while one that merely lands again gets none. Gate verdicts are recorded inside the batch and raised afterwards,
 so a failing batch is committed once rather than replayed forever.
 """
 
@@ -14,17 +13,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators import applications as ops
-from tillwise.operators.joins import broadcast_if_small
-from tillwise.sources.csv_drops import APPLICATION_FIELDS, _as_text
+from tillwise.sources.csv_drops import _as_text, read_applications
 from tillwise.streaming.batches import read_batches, write_batch
 
-INPUT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in APPLICATION_FIELDS])
+# Spark's binary file source; only the path is selected, so no content is read.
+ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RECORD_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("membership_id", T.StringType()), T.StructField("first_name", T.StringType()),
@@ -38,37 +37,18 @@ VERDICT_SCHEMA = T.StructType([T.StructField("successful", T.LongType()),
                                T.StructField("passed", T.BooleanType())])
 
 
-def number_lines(batch: DataFrame, max_broadcast_splits: int = 200_000) -> DataFrame:
-    """Add 1-based line numbers per file to rows read with their header.
-
-    Each file split contributes one row (its first position and row count);
-    a split's offset is the count of the splits before it in its file. Rows
-    then take offset + position within the split, so no file's rows are ever
-    gathered and sorted in one task.
-    """
-    positioned = batch.withColumn("_pos", F.monotonically_increasing_id())
-    splits = (positioned.groupBy("source_file", "_block")
-              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-               .drop("_rows"))
-    return (positioned.join(broadcast_if_small(offsets, max_broadcast_splits), ["source_file", "_block"])
-            .withColumn("line_no", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
-            .drop("_pos", "_first", "_before", "_block"))
-
-
 def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str,
-                       min_share: float = ops.MIN_ACCEPTED_SHARE) -> None:
-    """Clean one micro-batch of drop files and record its outputs and verdict."""
+                       min_share: float = ops.MIN_ACCEPTED_SHARE, multiline: bool = True) -> None:
+    """Clean one micro-batch of drop files (path, source_file) and record its outputs and verdict."""
     spark = batch.sparkSession
     seen = read_batches(spark, out_dir, "ledger", LEDGER_SCHEMA, before=batch_id).select("source_file")
-    fresh = number_lines(batch).join(seen, "source_file", "left_anti")
-    records = ops.clean_applications(fresh)
+    # At most files_per_batch paths, which Spark's file source has listed on the driver already.
+    fresh = batch.join(seen, "source_file", "left_anti").collect()
+    if not fresh:  # only files that landed again
+        return
+    records = ops.clean_applications(read_applications(spark, [row.path for row in fresh], multiline))
     write_batch(records, out_dir, "records", batch_id)
     stored = spark.read.parquet(f"{out_dir}/records/batch_id={batch_id}")
-    if stored.limit(1).count() == 0:
-        # Only files processed before (landed again): nothing new to route or judge.
-        return
     accepted, rejected = ops.route_applications(stored)
     write_batch(_as_text(accepted), out_dir, "successful", batch_id, fmt="csv", header=True)
     write_batch(_as_text(rejected), out_dir, "unsuccessful", batch_id, fmt="csv", header=True)
@@ -76,26 +56,22 @@ def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str,
     verdict = counts.select("successful", "unsuccessful",
                             ops.gate_passes(F.col("successful"), F.col("unsuccessful"), min_share).alias("passed"))
     write_batch(verdict, out_dir, "verdicts", batch_id)
-    write_batch(stored.select("source_file").distinct(), out_dir, "ledger", batch_id)
+    write_batch(spark.createDataFrame([(row.source_file,) for row in fresh], LEDGER_SCHEMA), out_dir, "ledger", batch_id)
 
 
 def start_application_stream(spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str,
-                             files_per_batch: int | None = None, available_now: bool = True,
+                             files_per_batch: int = 1000, available_now: bool = True,
                              interval: str = "1 hour", multiline: bool = True) -> StreamingQuery:
     """Start the drop-folder stream; with ``available_now`` it stops once the folder is drained.
 
     ``multiline`` allows quoted line breaks inside values; such files are read
     whole by one task, while without it large files are split.
     """
-    reader = (spark.readStream.schema(INPUT_SCHEMA)
-              .option("header", True).option("enforceSchema", False).option("multiLine", multiline)
-              .option("escape", '"').option("pathGlobFilter", "*.csv"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.csv(drop_dir).select(*APPLICATION_FIELDS, F.col("_metadata.file_name").alias("source_file"),
-                                         F.col("_metadata.file_block_start").alias("_block"))
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: process_drop_batch(df, batch_id, out_dir)))
+    arrivals = (spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA)
+                .option("pathGlobFilter", "*.csv").option("maxFilesPerTrigger", files_per_batch).load(drop_dir)
+                .select("path", F.substring_index("path", "/", -1).alias("source_file")))
+    writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: process_drop_batch(df, batch_id, out_dir, multiline=multiline)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
