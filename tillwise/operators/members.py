@@ -18,14 +18,15 @@ class LoadRefused(RuntimeError):
     """Raised when rows of a load break the table's constraints; nothing is written."""
 
 
-def new_member_rows(accepted: DataFrame, members: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def new_member_rows(accepted: DataFrame, members: DataFrame, loaded_at: dt.datetime,
+                    order_by: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Typed member rows for accepted applications, keyed after the largest existing member_id.
 
     Nothing is de-duplicated: a repeat applicant gets another row. Keys run
-    consecutively in (source_file, line_no) order.
+    consecutively in the order of ``order_by``.
     """
     start = next_key(members, "member_id")
-    keyed = assign_consecutive_ids(accepted, ["source_file", "line_no"], start, "member_id")
+    keyed = assign_consecutive_ids(accepted, list(order_by), start, "member_id")
     return keyed.select(
         "member_id", "membership_id", "first_name", "last_name", "email",
         F.try_to_date("date_of_birth", "yyyyMMdd").alias("date_of_birth"), "mobile_no", "above_18",
