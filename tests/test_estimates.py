@@ -63,7 +63,7 @@ def test_purchase_quantiles_rank_error(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_upload_size_quantiles_rank_error(spark, data_root, folder):
     tables_dir = os.path.join(data_root, folder)
-    processed = upload_reports.checked_uploads(spark, tables_dir).filter("outcome = 'processed'")
+    processed = upload_reports.checked_uploads(spark, tables_dir, "content_type", "size_bytes").filter("outcome = 'processed'")
     sizes = {}
     for r in processed.selectExpr("lower(trim(content_type)) AS t", "size_bytes").collect():
         sizes.setdefault(r.t, []).append(r.size_bytes)

@@ -1,24 +1,18 @@
 """Both upload feeds ingested as one stream.
 
-Redelivered messages are collapsed by a keyed stateful step on upload_id:
-the first micro-batch that sees an upload emits its earliest copy (by arrival,
-then stream position) and records the upload in state kept in the
-checkpoint, so later copies, even after a restart, are dropped. State never
-expires: an upload counts however late it arrives, and a copy never counts
-again. It holds one flag per upload. Each micro-batch then validates its uploads
-and writes outcomes, dead letters and date-partitioned metadata to per-batch
+Each micro-batch keeps the earliest copy of every upload it brings (by arrival,
+then stream position) and leaves out uploads that an earlier batch has judged.
+The written outcomes are the record of those, so nothing expires: an upload
+counts however late it arrives, and a copy never counts again, also after a
+restart. Outcomes, dead letters and date-partitioned metadata go to per-batch
 folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.operators import uploads as ops
 from tillwise.streaming.batches import batch_path, read_batches, write_batch
@@ -34,35 +28,18 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()), T.Struc
                                T.StructField("reason", T.StringType())])
 
 
-SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-_ORDER = ["received_at", "topic_partition", "topic_offset"]
-
-
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each upload_id once: its earliest copy, from the first micro-batch that sees it."""
-
-    def keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        parts = list(frames)
-        copies = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        first = copies if len(copies) == 1 else \
-            copies.sort_values(_ORDER, na_position="last", kind="mergesort").head(1)
-        state.update((True,))
-        yield first
-
-    return stream.groupBy("upload_id").applyInPandasWithState(
-        keep_first, UPLOAD_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def process_upload_batch(batch: DataFrame, batch_id: int, out_dir: str, max_bytes: int = ops.MAX_BYTES) -> None:
-    checked = ops.validate_uploads(batch, max_bytes)
-    write_batch(checked.select("upload_id", "outcome", "reason"), out_dir, "outcomes", batch_id)
-    write_batch(ops.dead_letters(checked), out_dir, "dead_letters", batch_id)
-    (ops.upload_metadata(checked).write.mode("overwrite").partitionBy("upload_date")
+def process_upload_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Judge the uploads of one micro-batch that no earlier batch has judged, and write their outputs."""
+    judged = ops.judged_uploads(batch, *ops.UPLOAD_COLUMNS).persist()  # feeds three outputs
+    ledger = read_batches(batch.sparkSession, out_dir, "outcomes", OUTCOME_SCHEMA, before=batch_id).select("upload_id")
+    # The ledger grows with the stream, so it is cut to the ids at hand before it is joined.
+    seen = ledger.join(judged.select("upload_id"), "upload_id", "left_semi")
+    new = judged.join(seen, "upload_id", "left_anti")
+    write_batch(ops.dead_letters(new), out_dir, "dead_letters", batch_id)
+    (ops.upload_metadata(new).write.mode("overwrite").partitionBy("upload_date")
      .parquet(batch_path(out_dir, "metadata", batch_id)))
+    write_batch(new.select("upload_id", "outcome", "reason"), out_dir, "outcomes", batch_id)
+    judged.unpersist()
 
 
 def start_upload_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -72,8 +49,7 @@ def start_upload_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    unique = first_copies(reader.parquet(source_dir))
-    writer = (unique.writeStream.option("checkpointLocation", checkpoint)
+    writer = (reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_upload_batch(df, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
