@@ -48,7 +48,7 @@ SELECT DISTINCT baskets.membership_id, basket_ts, holders.member_id
 FROM baskets LEFT JOIN holders USING (membership_id)
 """
 
-_JUDGED_BASKETS_SQL = """
+JUDGED_BASKETS_SQL = """
 WITH holders AS (
   SELECT membership_id, min(member_id) AS member_id FROM members GROUP BY membership_id
 ), staged AS (
@@ -80,19 +80,19 @@ WITH holders AS (
 )
 """
 
-BASKET_LOAD_SQL = _JUDGED_BASKETS_SQL + """
+BASKET_LOAD_SQL = JUDGED_BASKETS_SQL + """
 SELECT transaction_id::BIGINT AS transaction_id, membership_id, basket_ts, member_id, total_price, total_weight_kg,
        'pending' AS status, NULL::TIMESTAMPTZ AS completed_at
 FROM headers
 """
 
-BASKET_LINE_LOAD_SQL = _JUDGED_BASKETS_SQL + """
+BASKET_LINE_LOAD_SQL = JUDGED_BASKETS_SQL + """
 SELECT h.transaction_id::BIGINT AS transaction_id, m.membership_id, m.basket_ts, m.item_id, m.quantity,
        m.cost AS unit_price, m.weight_kg AS unit_weight_kg
 FROM headers h JOIN matched m USING (membership_id, basket_ts)
 """
 
-BASKET_QUARANTINE_SQL = _JUDGED_BASKETS_SQL + """
+BASKET_QUARANTINE_SQL = JUDGED_BASKETS_SQL + """
 SELECT s.membership_id, s.basket_ts, s.item_name, s.manufacturer_name, s.quantity, s.received_at, j.reason
 FROM staged s JOIN judged j USING (membership_id, basket_ts)
 WHERE j.reason IS NOT NULL
