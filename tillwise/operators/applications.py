@@ -76,12 +76,13 @@ def assess_applications(applications: DataFrame, cutoff: dt.date = rules.ADULT_C
 
 
 def clean_applications(applications: DataFrame, cutoff: dt.date = rules.ADULT_CUTOFF,
-                       years: int = rules.ADULT_YEARS) -> DataFrame:
+                       years: int = rules.ADULT_YEARS, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cleaned record of every application with its accept or reject outcome.
 
     Names lose titles and suffixes; email and mobile are trimmed (empty when
     missing); the birthday is yyyyMMdd when it parses, else the trimmed raw text;
     accepted rows get a membership ID. Only ``membership_id`` can be null.
+    Columns named in ``keep`` are passed on.
     """
     assessed = assess_applications(applications, cutoff, years)
     empty = F.lit("")
@@ -95,7 +96,7 @@ def clean_applications(applications: DataFrame, cutoff: dt.date = rules.ADULT_CU
         F.coalesce(F.col("_birthday"), strip_ws(F.col("date_of_birth")), empty).alias("date_of_birth"),
         F.coalesce(strip_ws(F.col("mobile_no")), empty).alias("mobile_no"),
         F.col("_adult").alias("above_18"),
-        F.col("_accepted").alias("accepted"),
+        F.col("_accepted").alias("accepted"), *keep,
     )
 
 

@@ -19,16 +19,17 @@ class LoadRefused(RuntimeError):
 
 
 def new_member_rows(accepted: DataFrame, members: DataFrame, loaded_at: dt.datetime,
-                    order_by: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+                    order_by: tuple[str, ...] = ("source_file", "line_no"), keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed member rows for accepted applications, keyed after the largest existing member_id.
 
     Nothing is de-duplicated: a repeat applicant gets another row. Keys run
-    consecutively in the order of ``order_by``.
+    consecutively in the order of ``order_by``. Columns named in ``keep`` are
+    passed on.
     """
     start = next_key(members, "member_id")
     keyed = assign_consecutive_ids(accepted, list(order_by), start, "member_id")
     return keyed.select(
-        "member_id", "membership_id", "first_name", "last_name", "email",
+        *keep, "member_id", "membership_id", "first_name", "last_name", "email",
         F.try_to_date("date_of_birth", "yyyyMMdd").alias("date_of_birth"), "mobile_no", "above_18",
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
