@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import time
 
 import pytest
 
 from tillwise.operators.applications import QualityGateError
-from tillwise.streaming.applications import check_verdicts, start_application_stream, stream_records
+from tillwise.streaming.applications import (check_verdicts, gate_verdicts, start_application_stream,
+                                             stream_records)
 from tillwise.streaming.uploads import UPLOAD_SCHEMA, start_upload_stream, stream_outcomes
 
 HEADER = "name,email,date_of_birth,mobile_no\n"
@@ -19,11 +21,17 @@ ADULT2 = '"Larry Grimes","larry@example.com","1986/01/10","40601711"\n'
 CHILD = '"Tim Young","tim@example.net","2015-03-04","12345678"\n'
 
 
+#: Files of the tests land hours apart, as they do in production.
+_clock = itertools.count(int(time.time()) - 48 * 3600, 3600)
+
+
 def _land(folder, name, text):
     os.makedirs(folder, exist_ok=True)
     tmp = os.path.join(folder, "." + name + ".tmp")
     with open(tmp, "w", encoding="utf-8") as handle:
         handle.write(text)
+    landed = next(_clock)
+    os.utime(tmp, (landed, landed))
     os.replace(tmp, os.path.join(folder, name))
 
 
@@ -80,6 +88,17 @@ def test_new_file_without_rows_fails_the_gate_and_relanding_does_not(spark, scra
         check_verdicts(spark, out)
 
 
+def test_files_of_one_hour_are_judged_together(spark, scratch):
+    drop, out, ckpt = (os.path.join(scratch, p) for p in ("drop", "out", "ckpt"))
+    for name, rows, landed in [("a.csv", ADULT, 7205), ("b.csv", CHILD * 3, 10795), ("c.csv", "", 10805)]:
+        _land(drop, name, HEADER + rows)
+        os.utime(os.path.join(drop, name), (landed, landed))
+    _run(spark, drop, out, ckpt)
+    got = [(r.batch_hour.hour, r.successful, r.unsuccessful, r.passed)
+           for r in gate_verdicts(spark, out).orderBy("batch_hour").collect()]
+    assert got == [(2, 1, 3, True), (3, 0, 0, False)]
+
+
 def _uploads(spark, rows):
     return spark.createDataFrame(rows, UPLOAD_SCHEMA)
 

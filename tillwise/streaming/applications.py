@@ -3,16 +3,16 @@
 The stream carries the paths of arriving files, not their rows. Each
 micro-batch drops the files whose names it has processed before, reads the new
 ones with their columns bound by each file's own header, and writes the batch's
-records, accepted and rejected CSVs and gate verdict to its own folders. Since
-files are known by name, a new file without rows still gets its (failed)
-verdict, while one that merely lands again gets none. Gate verdicts are recorded inside the batch and raised afterwards,
-so a failing batch is committed once rather than replayed forever.
+records, accepted and rejected CSVs and gate verdict to its own folders. The gate judges the
+files that landed within one UTC hour together, also when the stream catches up
+on many hours at once. Since files are known by name, an hour with only new files
+without rows still gets its (failed) verdict, while a file that merely lands
+again changes none. Counts are recorded inside the batch and failures raised
+afterwards, so a failing batch is committed once rather than replayed forever.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,14 +32,13 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("above_18", T.BooleanType()), T.StructField("accepted", T.BooleanType()),
 ])
 LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
-VERDICT_SCHEMA = T.StructType([T.StructField("successful", T.LongType()),
-                               T.StructField("unsuccessful", T.LongType()),
-                               T.StructField("passed", T.BooleanType())])
+COUNT_SCHEMA = T.StructType([T.StructField("batch_hour", T.TimestampType()),
+                             T.StructField("successful", T.LongType()),
+                             T.StructField("unsuccessful", T.LongType())])
 
 
-def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str,
-                       min_share: float = ops.MIN_ACCEPTED_SHARE, multiline: bool = True) -> None:
-    """Clean one micro-batch of drop files (path, source_file) and record its outputs and verdict."""
+def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str, multiline: bool = True) -> None:
+    """Clean one micro-batch of drop files (path, source_file, landed_at) and record its outputs and counts."""
     spark = batch.sparkSession
     seen = read_batches(spark, out_dir, "ledger", LEDGER_SCHEMA, before=batch_id).select("source_file")
     # At most files_per_batch paths, which Spark's file source has listed on the driver already.
@@ -52,10 +51,15 @@ def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str,
     accepted, rejected = ops.route_applications(stored)
     write_batch(_as_text(accepted), out_dir, "successful", batch_id, fmt="csv", header=True)
     write_batch(_as_text(rejected), out_dir, "unsuccessful", batch_id, fmt="csv", header=True)
-    counts = ops.outcome_counts(stored)
-    verdict = counts.select("successful", "unsuccessful",
-                            ops.gate_passes(F.col("successful"), F.col("unsuccessful"), min_share).alias("passed"))
-    write_batch(verdict, out_dir, "verdicts", batch_id)
+    landed = spark.createDataFrame([(row.source_file, row.landed_at) for row in fresh],
+                                   "source_file string, landed_at timestamp")
+    counts = (landed.join(stored.groupBy("source_file").agg(F.count_if("accepted").alias("ok"),
+                                                            F.count_if(~F.col("accepted")).alias("bad")),
+                          "source_file", "left")
+              .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("landed_at") / 3600) * 3600).alias("batch_hour"))
+              .agg(F.coalesce(F.sum("ok"), F.lit(0)).alias("successful"),
+                   F.coalesce(F.sum("bad"), F.lit(0)).alias("unsuccessful")))
+    write_batch(counts, out_dir, "counts", batch_id)
     write_batch(spark.createDataFrame([(row.source_file,) for row in fresh], LEDGER_SCHEMA), out_dir, "ledger", batch_id)
 
 
@@ -69,7 +73,8 @@ def start_application_stream(spark: SparkSession, drop_dir: str, out_dir: str, c
     """
     arrivals = (spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA)
                 .option("pathGlobFilter", "*.csv").option("maxFilesPerTrigger", files_per_batch).load(drop_dir)
-                .select("path", F.substring_index("path", "/", -1).alias("source_file")))
+                .select("path", F.substring_index("path", "/", -1).alias("source_file"),
+                        F.col("modificationTime").alias("landed_at")))
     writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_drop_batch(df, batch_id, out_dir, multiline=multiline)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -81,15 +86,16 @@ def stream_records(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, "records", RECORD_SCHEMA).drop("batch_id")
 
 
-@dataclass
-class GateReport:
-    failed_batches: list[int]
+def gate_verdicts(spark: SparkSession, out_dir: str, min_share: float = ops.MIN_ACCEPTED_SHARE) -> DataFrame:
+    """batch_hour, successful, unsuccessful and passed of every hour in which a new file landed."""
+    counts = read_batches(spark, out_dir, "counts", COUNT_SCHEMA)
+    return (counts.groupBy("batch_hour").agg(F.sum("successful").alias("successful"),
+                                             F.sum("unsuccessful").alias("unsuccessful"))
+            .withColumn("passed", ops.gate_passes(F.col("successful"), F.col("unsuccessful"), min_share)))
 
 
-def check_verdicts(spark: SparkSession, out_dir: str) -> GateReport:
-    """Raise :class:`QualityGateError` naming every recorded batch that failed the gate."""
-    verdicts = read_batches(spark, out_dir, "verdicts", VERDICT_SCHEMA)
-    failed = sorted(r.batch_id for r in verdicts.filter(~F.col("passed")).select("batch_id").collect())
+def check_verdicts(spark: SparkSession, out_dir: str) -> None:
+    """Raise :class:`QualityGateError` naming every hour that failed the gate."""
+    failed = [str(r.batch_hour) for r in gate_verdicts(spark, out_dir).filter("NOT passed").orderBy("batch_hour").collect()]
     if failed:
-        raise ops.QualityGateError(f"batches {failed} failed the quality gate")
-    return GateReport(failed)
+        raise ops.QualityGateError(f"the files of {', '.join(failed)} failed the quality gate")
