@@ -60,7 +60,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 def repeat_applicant_clusters(applications: DataFrame) -> DataFrame:
     """Applications in clusters of two or more, with the cluster's smallest member and size."""
-    labels = connected_components(contact_keys(applications))
+    pairs = contact_keys(applications)
+    # A key that one application holds links nothing; most applications share none and stay out of the rounds.
+    shared = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    labels = connected_components(pairs.join(shared, "key", "left_semi"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= 2)
     cluster: Column = F.concat(F.col("label.source_file"), F.lit("#"), F.col("label.line_no").cast("string"))
     return (labels.join(sizes, "label")
