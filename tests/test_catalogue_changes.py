@@ -102,3 +102,9 @@ def test_upsert_matches_simulation(spark, data_root, folder):
     original = {r["item_id"] for r in _rows_of(tables_dir, "catalogue")}
     new_ids = [r.item_id for r in rows if r.outcome == "applied" and r.item_id not in original]
     assert None not in new_ids and len(new_ids) == len(set(new_ids))
+
+
+def test_judging_changes_leaves_nothing_cached(spark, odd_dir):
+    spark.catalog.clearCache()
+    change_reports.catalogue_changes(spark, odd_dir).outcomes.collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

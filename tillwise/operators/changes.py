@@ -30,6 +30,7 @@ from tillwise.operators.access import authorize_requests, may
 from tillwise.operators.conform import with_fulfilment_columns
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.keys import assign_consecutive_ids
+from tillwise.session import checkpoint_root
 
 PURCHASE_COLUMNS = ["transaction_id", "member_id", "transaction_ts", "total_price", "total_weight_kg",
                     "status", "completed_at"]
@@ -139,10 +140,11 @@ def judge_catalogue_changes(catalogue: DataFrame, changes: DataFrame, sold_items
     With ``sequential_deletes`` off, each delete is judged against the starting
     catalogue alone.
     """
-    # The judged requests feed several branches below; keep them once (they are
-    # request-sized and deterministic, so a lost block is simply recomputed).
+    # The judged requests feed several branches below; a checkpoint keeps them once
+    # without filling the session's cache.
+    checkpoint_root(changes.sparkSession)
     judged = (_permissions(changes, role_members, grants).filter(F.col("_action").isin(*kinds))
-              .withColumn("_ord", _order()).persist())
+              .withColumn("_ord", _order()).checkpoint(eager=True))
     start = catalogue.select("item_id", F.col("cost").alias("_c0"), F.col("weight_kg").alias("_w0"),
                              F.lit(True).alias("_exists"))
     if sold_items is not None:
@@ -150,14 +152,14 @@ def judge_catalogue_changes(catalogue: DataFrame, changes: DataFrame, sold_items
         # that (size-checked) id set against one pruned scan of the sale lines.
         asked = judged.filter(F.col("_action") == "delete").select("item_id").dropna().distinct()
         sold = (sold_items.select("item_id").join(broadcast_if_small(asked, 1_000_000), "item_id", "left_semi")
-                .distinct().withColumn("_sold", F.lit(True)).persist())
+                .distinct().withColumn("_sold", F.lit(True)))
         start = start.join(sold, "item_id", "left")
     else:
         start = start.withColumn("_sold", F.lit(False))
     start = start.withColumn("_sold", F.coalesce(F.col("_sold"), F.lit(False)))
 
     targeted = (judged.filter(F.col("_action").isin("update", "delete")).join(start, "item_id", "left")
-                .withColumn("_exists", F.coalesce(F.col("_exists"), F.lit(False))).persist())
+                .withColumn("_exists", F.coalesce(F.col("_exists"), F.lit(False))).checkpoint(eager=True))
 
     # First applied delete per item: permitted, existing and never sold.
     deletes_ok = targeted.filter((F.col("_action") == "delete") & F.col("_allowed") & F.col("_exists")
@@ -165,7 +167,6 @@ def judge_catalogue_changes(catalogue: DataFrame, changes: DataFrame, sold_items
     gone = deletes_ok.groupBy("item_id").agg(F.min("_ord").alias("_gone"))
     if not sequential_deletes:
         gone = gone.filter(F.lit(False))
-    gone = gone.persist()
     targeted = targeted.join(gone, "item_id", "left")
     alive_before = F.col("_exists") & (F.col("_gone").isNull() | (F.col("_ord") < F.col("_gone")))
     alive_at = F.col("_exists") & (F.col("_gone").isNull() | (F.col("_ord") <= F.col("_gone")))
@@ -187,7 +188,7 @@ def judge_catalogue_changes(catalogue: DataFrame, changes: DataFrame, sold_items
                      .when(~alive_at, F.lit("unknown_item"))
                      .when(F.col("_sold"), F.lit("sold")))
     targeted = targeted.withColumn(
-        "reason", F.when(F.col("_action") == "update", update_reason).otherwise(delete_reason)).persist()
+        "reason", F.when(F.col("_action") == "update", update_reason).otherwise(delete_reason)).checkpoint(eager=True)
     target_outcomes = targeted.select("change_id", "_action", "reason", "item_id")
 
     # Inserts: the key is taken while a starting item with it is alive, and
