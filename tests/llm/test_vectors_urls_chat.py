@@ -34,6 +34,21 @@ def test_vector_links_match_brute_force(vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(9001, 9005))
 
 
+def test_pairs_of_a_small_label_are_found_beside_a_large_one(spark, monkeypatch):
+    """Made-up vectors: 300 lone pairs just similar enough in a small label, and a large label without links."""
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 2)  # as many planes as a label of millions has
+    rng = np.random.default_rng(4)
+    one, side = (rng.standard_normal((300, 32)) for _ in range(2))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(1, keepdims=True) * one
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    rows = np.concatenate([one, 0.981 * one + np.sqrt(1 - 0.981**2) * side, rng.standard_normal((1_500, 32))])
+    table = spark.createDataFrame([(i, row.tolist(), int(i >= 600)) for i, row in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.component_id for r in near_vectors.link_vectors(table).collect()}
+    assert all(found[i] == found[i + 300] == i for i in range(300))
+
+
 def test_search_recalls_the_nearest_vectors(vectors):
     table, rows = vectors
     found = search.search_vectors(table, F.col("vec_id") % 20 == 0, 5).collect()

@@ -1,10 +1,12 @@
 """Near-duplicate vectors by NN-descent.
 
 Every vector keeps a short list of its nearest known neighbours. First lists
-come from cells: vectors on the same side of some random planes. Each descent
-round then compares the neighbours of every vector with each other, because a
-neighbour's neighbour is likely to be one too. A sample searched in full audits
-the recall; rounds go on, each with new cells, until it is high enough.
+come from cells: vectors of one label on the same side of some random planes.
+A label has as many planes as its own size asks for, and none if it fits in one
+block. Cells are drawn anew until any two linked vectors, whatever else the
+table holds, have shared one with a probability of at least ``RECALL``. Descent
+then compares the neighbours of every vector with each other, because a
+neighbour's neighbour is likely to be one too.
 
 A list full of links is saturated: its vector may have more partners than the
 list can hold. Links never leave a component of the links found, so lists are
@@ -13,6 +15,7 @@ enlarged to the whole component, which is compared in blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,8 +31,8 @@ COSINE = 0.98
 NEIGHBOURS = 10
 CELL_ROWS = 400
 BLOCK_ROWS = 1_000
-#: Vectors searched in full to audit the recall, and the share of their links that must be known.
-AUDITED, RECALL = 300, 0.98
+#: The least probability that two vectors just similar enough to be linked share a cell in some draw.
+RECALL = 0.99
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -38,14 +41,16 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _with_cells(planes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _with_cells(normals: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                sides = matrix(batch.column("vector")) @ planes.T > 0
-                cell = sides @ (1 << np.arange(len(planes), dtype=np.int64)) if len(planes) else np.zeros(len(sides), int)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int64())],
-                                                 [*batch.schema.names, "cell"])
+                sides = matrix(batch.column("vector")) @ normals.T > 0
+                sides &= np.arange(len(normals)) < batch.column("planes").to_numpy()[:, None]
+                cell = sides @ (1 << np.arange(len(normals), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(c) for c in ("vec_id", "label", "component", "vector")], pa.array(cell, pa.int64())],
+                    ["vec_id", "label", "component", "vector", "cell"])
     return run
 
 
@@ -54,34 +59,38 @@ def _edges(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.Table:
 
 
 def _nearest_in_cell(cell: pa.Table) -> pa.Table:
-    """The nearest neighbours of each vector among those of its cell."""
-    ids, rows = cell.column("vec_id").to_numpy(), unit_rows(cell.column("vector").combine_chunks())
+    """The nearest neighbours of each vector among those of its cell that belong to other components."""
+    ids, component = cell.column("vec_id").to_numpy(), cell.column("component").to_numpy()
+    rows = unit_rows(cell.column("vector").combine_chunks())
     cosine = rows @ rows.T
-    np.fill_diagonal(cosine, -2)
-    k = min(NEIGHBOURS, len(ids) - 1)
-    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), np.int64)
-    return _edges(np.repeat(ids, k), ids[near].ravel(), np.take_along_axis(cosine, near, axis=1).ravel())
+    cosine[component[:, None] == component] = -2
+    k = min(NEIGHBOURS, len(ids))
+    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+    cosine = np.take_along_axis(cosine, near, axis=1).ravel()
+    other = cosine > -2
+    return _edges(np.repeat(ids, k)[other], ids[near].ravel()[other], cosine[other])
 
 
 def _compare_neighbours(group: pa.Table) -> pa.Table:
     """For some centres, the best new pairs among each centre's neighbours."""
     group = group.sort_by("centre")
-    centre, ids = group.column("centre").to_numpy(), group.column("vec_id").to_numpy()
+    centre, ids, component = (group.column(c).to_numpy() for c in ("centre", "vec_id", "component"))
     rows = unit_rows(group.column("vector").combine_chunks())
-    found = []
+    found = [(ids[:0], ids[:0], np.zeros(0))]
     for members in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(centre)) + 1):
-        if len(members) > 1:
-            cosine = rows[members] @ rows[members].T
-            np.fill_diagonal(cosine, -2)
-            best = cosine.argmax(1)
-            found.append((ids[members], ids[members[best]], cosine[np.arange(len(members)), best]))
-    return _edges(*[np.concatenate(x) for x in zip(*found, strict=True)]) if found else _edges([], [], [])
+        cosine = rows[members] @ rows[members].T
+        cosine[component[members, None] == component[members]] = -2
+        best, most = cosine.argmax(1), cosine.max(1)
+        other = most > -2
+        found.append((ids[members][other], ids[members[best]][other], most[other]))
+    return _edges(*[np.concatenate(x) for x in zip(*found, strict=True)])
 
 
 def nearest_known(edges: DataFrame) -> DataFrame:
     """(a, b, cosine): the nearest known neighbours of each vector a."""
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return edges.distinct().withColumn("rank", rank).filter(F.col("rank") <= NEIGHBOURS).drop("rank")
+    once = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))  # its last digits depend on the cell
+    return once.withColumn("rank", rank).filter(F.col("rank") <= NEIGHBOURS).drop("rank")
 
 
 def _link_counts(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -95,16 +104,44 @@ def _link_counts(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
-def _audit(asked: np.ndarray, ids: np.ndarray, labels: np.ndarray, threshold: float) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                own, label = batch.column("vec_id").to_numpy(), batch.column("label").to_numpy()
-                linked = ((asked @ unit_rows(batch.column("vector")).T >= threshold) & (labels[:, None] == label)
-                          & (ids[:, None] != own))
-                row, column = np.nonzero(linked)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(own[column])], ["a", "b"])
-    return run
+def nearest_outside(points: DataFrame, threshold: float, rng: np.random.Generator) -> DataFrame:
+    """(a, b, cosine): the nearest neighbours of each point within its label but outside its component.
+
+    ``points`` has vec_id, label, component and vector. Of two points that are
+    linked, at least one lists the other, unless both lists are full of links or
+    the two shared no cell.
+    """
+    size = F.col("size")
+    together = F.pow(F.lit(1 - math.acos(threshold) / math.pi), "planes")
+    labels = (points.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+              .withColumn("planes", F.when(size <= BLOCK_ROWS, 0).otherwise(F.ceil(F.log2(size / CELL_ROWS))).cast("int"))
+              # The logarithm of zero is null: one draw is enough where all linked vectors share a cell.
+              .withColumn("draws", F.coalesce(F.ceil(math.log(1 - RECALL) / F.log(1 - together)), F.lit(1)).cast("int")))
+    points = stage(points.join(labels, "label"), "points")
+    most = points.agg(F.max("planes"), F.max("draws"), F.max(F.size("vector")), F.count(F.lit(1))).first()
+    planes, draws, width, rows = most
+    schema = f"vec_id long, label long, component long, vector {points.schema['vector'].dataType.simpleString()}, cell long"
+    known = None
+    for draw in range(draws):
+        celled = points.filter(F.col("draws") > draw).mapInArrow(_with_cells(rng.standard_normal((planes, width))), schema)
+        # A crowded cell is compared in pairs of blocks.
+        blocks = celled.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+        dealt = (celled.join(blocks, ["label", "cell"])
+                 .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        near = (dealt.groupBy("label", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+                .applyInArrow(_nearest_in_cell, "a long, b long, cosine double"))
+        known = near if known is None else known.union(near)
+        if draw % 2 or draw == draws - 1:
+            known = stage(nearest_known(known), "neighbours")
+    around = known.select(F.col("a").alias("centre"), F.col("b").alias("vec_id")).union(
+        nearest_known(known.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).select("a", "b"))
+    around = around.union(known.select("a", "a")).distinct().join(points, "vec_id").select(
+        "centre", "vec_id", "component", "vector")
+    # Neighbours in all share a label, since cells do.
+    spread = F.pmod(F.xxhash64("centre"), F.lit(1 + rows // BLOCK_ROWS))
+    new = around.groupBy(spread.alias("group")).applyInArrow(_compare_neighbours, "a long, b long, cosine double")
+    return stage(nearest_known(known.union(new)), "neighbours")
 
 
 def link_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
@@ -120,42 +157,12 @@ def link_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
     able = stage(vectors.filter(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable(F.col("embedding")))
                  .select("vec_id", F.col("label").cast("bigint").alias("label"), F.col("embedding").alias("vector"))
                  .dropDuplicates(["vec_id"]), "vectors")
-    rows = able.count()
     alone = vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    if not rows:
+    if not able.limit(1).count():
         return alone
-    kind = able.schema["vector"].dataType.simpleString()
-    sample = able.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toArrow().combine_chunks()
-    asked = unit_rows(sample.column("vector").combine_chunks())
-    truth = stage(able.mapInArrow(_audit(asked, sample.column("vec_id").to_numpy(), sample.column("label").to_numpy(),
-                                         threshold), "a long, b long"), "audit")
-    links_wanted, rng = truth.count(), np.random.default_rng(23)
-    top = able.groupBy("label").count().agg(F.max("count")).first()[0]
-    known = None
-    while True:
-        for _ in range(2):
-            planes = rng.standard_normal(((int(top) // CELL_ROWS).bit_length(), asked.shape[1]))
-            crowd = F.pmod(F.xxhash64("vec_id", F.lit(int(rng.integers(1 << 30)))), F.col("parts"))
-            celled = able.mapInArrow(_with_cells(planes), f"vec_id long, label long, vector {kind}, cell long")
-            sizes = celled.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
-            first = (celled.join(sizes, ["label", "cell"]).withColumn("part", crowd).groupBy("label", "cell", "part")
-                     .applyInArrow(_nearest_in_cell, "a long, b long, cosine double"))
-            known = first if known is None else known.union(first)
-        known = stage(nearest_known(known), "neighbours")
-        around = known.select(F.col("a").alias("centre"), F.col("b").alias("vec_id")).union(
-            nearest_known(known.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).select("a", "b"))
-        around = around.union(known.select("a", "a")).distinct().join(able, "vec_id").select("centre", "vec_id", "vector")
-        # Neighbours in all share a label, since cells do.
-        spread = F.pmod(F.xxhash64("centre"), F.lit(1 + rows // BLOCK_ROWS))
-        new = around.groupBy(spread.alias("group")).applyInArrow(_compare_neighbours, "a long, b long, cosine double")
-        known = stage(nearest_known(known.union(new)), "neighbours")
-        labels = label_components(known.filter(F.col("cosine") >= threshold))
-        reached = (truth.join(labels.select(F.col("node").alias("a"), F.col("label").alias("of_a")), "a")
-                   .join(labels.select(F.col("node").alias("b"), F.col("label").alias("of_b")), "b")
-                   .filter("of_a = of_b").count())
-        if reached >= RECALL * links_wanted:
-            break
+    known = nearest_outside(able.withColumn("component", F.col("vec_id")), threshold, np.random.default_rng(23))
+    labels = label_components(known.filter(F.col("cosine") >= threshold))
     members = able.select("vec_id", "vector").join(labels, F.col("vec_id") == F.col("node")).select(
         "vec_id", "vector", F.col("label").alias("component"))
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
