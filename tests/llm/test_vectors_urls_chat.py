@@ -34,6 +34,18 @@ def test_vector_links_match_brute_force(vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(9001, 9005))
 
 
+def test_linked_groups_larger_than_a_list_are_joined(spark):
+    """Made-up vectors: 15 equal and 15 nearly equal ones each in two directions whose cosine is 0.985."""
+    rng = np.random.default_rng(6)
+    ends = np.zeros((2, 16))
+    ends[0, 0], ends[1, :2] = 1, (0.985, np.sqrt(1 - 0.985**2))
+    rows = np.concatenate([np.repeat(ends, 15, axis=0), np.repeat(ends, 15, axis=0) + 1e-5 * rng.standard_normal((30, 16))])
+    table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = near_vectors.link_vectors(table).collect()
+    assert {(r.n_links, r.component_id, r.kept) for r in found} == {(59, 0, True), (59, 0, False)}
+
+
 def test_pairs_of_a_small_label_are_found_beside_a_large_one(spark, monkeypatch):
     """Made-up vectors: 300 lone pairs just similar enough in a small label, and a large label without links."""
     monkeypatch.setattr(near_vectors, "CELL_ROWS", 2)  # as many planes as a label of millions has

@@ -8,9 +8,11 @@ table holds, have shared one with a probability of at least ``RECALL``. Descent
 then compares the neighbours of every vector with each other, because a
 neighbour's neighbour is likely to be one too.
 
-A list full of links is saturated: its vector may have more partners than the
-list can hold. Links never leave a component of the links found, so lists are
-enlarged to the whole component, which is compared in blocks.
+Equal vectors are one point throughout, with a count. A list full of links is
+saturated: its point may have more partners than the list can hold. Such lists
+are enlarged by the whole component found so far and filled again with points
+outside it, until none is full of links. In the end each component is compared
+in blocks, which counts all links.
 """
 
 from __future__ import annotations
@@ -96,11 +98,11 @@ def nearest_known(edges: DataFrame) -> DataFrame:
 def _link_counts(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            return pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
+            return pa.table({"point": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
         a, b = (unit_rows(t.column("vector").combine_chunks()) for t in (left, right))
-        ids = left.column("vec_id").to_numpy()
-        links = (a @ b.T >= threshold) & (ids[:, None] != right.column("vec_id").to_numpy())
-        return pa.table({"vec_id": ids, "links": links.sum(1)})
+        ids = left.column("point").to_numpy()
+        links = (a @ b.T >= threshold) & (ids[:, None] != right.column("point").to_numpy())
+        return pa.table({"point": ids, "links": links @ right.column("copies").to_numpy()})
     return run
 
 
@@ -161,21 +163,38 @@ def link_vectors(vectors: DataFrame, threshold: float = COSINE) -> DataFrame:
                            F.lit(True).alias("kept"))
     if not able.limit(1).count():
         return alone
-    known = nearest_outside(able.withColumn("component", F.col("vec_id")), threshold, np.random.default_rng(23))
-    labels = label_components(known.filter(F.col("cosine") >= threshold))
-    members = able.select("vec_id", "vector").join(labels, F.col("vec_id") == F.col("node")).select(
-        "vec_id", "vector", F.col("label").alias("component"))
+    distinct = stage(able.groupBy("label", "vector").agg(F.min("vec_id").alias("point"), F.count(F.lit(1)).alias("copies")),
+                     "distinct-vectors")
+    owners = able.join(distinct, ["label", "vector"]).select("vec_id", "point", "copies")
+    open_, rng, links = distinct.select(F.col("point").alias("vec_id"), "label", F.col("point").alias("component"),
+                                        "vector"), np.random.default_rng(23), None
+    while True:
+        found = nearest_outside(open_, threshold, rng).filter(F.col("cosine") >= threshold)
+        links = found if links is None else links.union(found)
+        components = label_components(links).select("node", F.col("label").alias("component"))
+        # A link is left out only if the lists of both its ends are full. Each pass at least halves their components.
+        full = found.groupBy("a").count().filter(F.col("count") == NEIGHBOURS)
+        open_ = stage(distinct.join(full, F.col("point") == F.col("a")).join(components, F.col("point") == F.col("node"))
+                      .select(F.col("point").alias("vec_id"), "label", "component", "vector"), "saturated")
+        several = open_.groupBy("label").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        open_ = open_.join(several.filter("least < most").select("label"), "label").select(*open_.columns)
+        if not open_.limit(1).count():
+            break
+    members = distinct.join(components, F.col("point") == F.col("node")).select("point", "copies", "vector", "component")
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    members = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = members.select("component", F.col("own").alias("block"), every.alias("other"), "vec_id", "vector")
+    left = members.select("component", F.col("own").alias("block"), every.alias("other"), "point", "vector")
     right = members.select(F.col("component").alias("component"), every.alias("block"), F.col("own").alias("other"),
-                           F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"))
+                           F.col("point").alias("point"), F.col("copies").alias("copies"), F.col("vector").alias("vector"))
     keys = ["component", "block", "other"]
     counts = (left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        _link_counts(threshold), "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links")))
-    found = counts.join(labels, F.col("vec_id") == F.col("node")).select("vec_id", "links", "label")
-    component = F.coalesce("label", "vec_id")
+        _link_counts(threshold), "point long, links long").groupBy("point").agg(F.sum("links").alias("links")))
+    counts = counts.join(components, F.col("point") == F.col("node")).select("point", "links", "component")
+    found = owners.join(counts, "point", "left").select(
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+        F.coalesce("component", "point").alias("component"))
+    component = F.coalesce("component", "vec_id")
     return vectors.select("vec_id").join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"))
