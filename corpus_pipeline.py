@@ -20,6 +20,10 @@ from tillwise.llm.repeats import remove_repeats
 from tillwise.llm.staging import stage
 
 
+#: Texts are similar when their sets of shingles of so many words have this percentage in common.
+SIMILAR_WORDS, SIMILAR_PERCENT = 5, 80
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out(F.col("doc_id")))
@@ -30,7 +34,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of similar texts the document with the smallest id; texts without words go."""
     docs = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
-    groups = link_documents(docs.select(F.col("_id").alias("doc_id"), "text"))
+    groups = link_documents(docs.select(F.col("_id").alias("doc_id"), "text"), SIMILAR_PERCENT, SIMILAR_WORDS)
     first = groups.filter("n_shingles > 0 AND doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(first, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
 

@@ -41,9 +41,9 @@ def shingles(text: str | None, n: int = 4) -> set[tuple]:
     return {tuple(found[i : i + n]) for i in range(max(1, len(found) - n + 1))} if found else set()
 
 
-def linked(docs: list[tuple[int, str | None]], alike: int) -> list[tuple]:
+def linked(docs: list[tuple[int, str | None]], alike: int, n: int = 4) -> list[tuple]:
     """(doc_id, n_shingles, component_id) of each document."""
-    sets = [(doc_id, shingles(text)) for doc_id, text in docs]
+    sets = [(doc_id, shingles(text, n)) for doc_id, text in docs]
     component = {doc_id: doc_id for doc_id, _ in docs}
     moved = True
     pairs = [(a, b) for i, (a, x) in enumerate(sets) for b, y in sets[:i]

@@ -18,5 +18,10 @@ def test_looser_links_match_brute_force(small_docs, monkeypatch):
     assert rows_of(jaccard.link_documents(small_docs, 80)) == linked(docs, 80)
 
 
+def test_longer_shingles_match_brute_force(odd_docs):
+    docs = sorted({(row.doc_id, row.text) for row in odd_docs.collect()}, key=repr)
+    assert sorted(set(rows_of(jaccard.link_documents(odd_docs, 80, 5))), key=repr) == linked(docs, 80, 5)
+
+
 def test_no_documents(no_docs):
     assert rows_of(jaccard.link_documents(no_docs)) == []

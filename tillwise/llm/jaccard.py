@@ -31,25 +31,28 @@ from tillwise.llm.staging import stage
 from tillwise.llm.words import mix, slices
 
 ALIKE_PERCENT = 85
+SHINGLE_WORDS = 4
 GROUP_KEYS = 100_000
 PIVOT_ROUNDS = 2
 #: Sets of one region that a task compares with each other at a time.
 BLOCK_SETS = 800
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sets = ShingleSets(batch.column("text"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("_key"), pa.array(sets.sizes), pa.array(sets.digests(1).view(np.int64)),
-             pa.array([x.tobytes() for x in profiles(sets)], pa.binary())],
-            ["doc_id", "_key", "n_shingles", "_set", "_profile"])
+def _describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = ShingleSets(batch.column("text"), words)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("_key"), pa.array(sets.sizes),
+                 pa.array(sets.digests(1).view(np.int64)), pa.array([x.tobytes() for x in profiles(sets)], pa.binary())],
+                ["doc_id", "_key", "n_shingles", "_set", "_profile"])
+    return run
 
 
-def _deal_keys(groups: int, alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _deal_keys(groups: int, alike: int, words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = ShingleSets(batch.column("text"))
+            sets = ShingleSets(batch.column("text"), words)
             digests = sets.digests(1)
             row, keys = block_keys(sets, alike)
             first = np.zeros(len(digests), bool)  # equal sets send their keys once
@@ -90,10 +93,10 @@ def _near_profiles(alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def _similar_texts(alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _similar_texts(alike: int, words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
-            linked = overlap_percent_reached(batch.column("text_a"), batch.column("text_b"), alike)
+            linked = overlap_percent_reached(batch.column("text_a"), batch.column("text_b"), alike, words)
             yield batch.select(["a", "b"]).filter(pa.array(linked))
     return run
 
@@ -131,12 +134,12 @@ def _near_in_regions(alike: int) -> Callable[[pa.Table], pa.Table]:
 class _Verifier:
     """Finds which pairs of sets are similar, by their profiles first and then by their whole texts."""
 
-    def __init__(self, docs: DataFrame, described: DataFrame, regions: DataFrame, alike: int):
+    def __init__(self, docs: DataFrame, described: DataFrame, regions: DataFrame, alike: int, words: int):
         wanted = (described.join(regions.select(F.col("set").alias("_set")).distinct(), "_set").groupBy("_set")
                   .agg(F.min(F.struct("_key", "n_shingles", "_profile")).alias("_one")).select("_set", "_one.*"))
         texts = docs.select("_key", "text").join(wanted, "_key").select(
             F.col("_set").alias("set"), "text", F.col("n_shingles").alias("size"), F.col("_profile").alias("profile"))
-        self._texts, self._alike = stage(texts, "region-texts"), alike
+        self._texts, self._alike, self._words = stage(texts, "region-texts"), alike, words
 
     def near_in_regions(self, open_: DataFrame) -> DataFrame:
         """Candidate pairs (a, b) within regions; a large region is compared in pairs of blocks."""
@@ -157,14 +160,14 @@ class _Verifier:
         near = (pairs.distinct().join(side("a", "size", "profile"), "a").join(side("b", "size", "profile"), "b")
                 .mapInArrow(_near_profiles(self._alike), "a long, b long"))
         return (near.join(side("b", "text"), "b").join(side("a", "text"), "a").select("a", "b", "text_a", "text_b")
-                .mapInArrow(_similar_texts(self._alike), "a long, b long"))
+                .mapInArrow(_similar_texts(self._alike, self._words), "a long, b long"))
 
 
-def link_documents(docs: DataFrame, alike: int = ALIKE_PERCENT) -> DataFrame:
+def link_documents(docs: DataFrame, alike: int = ALIKE_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
-    Documents are linked when their sets of lower-cased 4-word shingles have at
-    least ``alike`` percent of their union in common; ``component_id`` is the
+    Documents are linked when their sets of lower-cased shingles of ``words`` words
+    have at least ``alike`` percent of their union in common; ``component_id`` is the
     smallest doc_id that links reach. Shorter texts are one shingle. Null and
     empty texts have none and stay alone, as does every other text without a
     partner. Repeated rows share a component; no rows give no rows. Below 80
@@ -175,12 +178,12 @@ def link_documents(docs: DataFrame, alike: int = ALIKE_PERCENT) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     described = stage(docs.mapInArrow(
-        _describe, f"doc_id {id_type}, _key long, n_shingles long, _set long, _profile binary"), "shingle-sets")
+        _describe(words), f"doc_id {id_type}, _key long, n_shingles long, _set long, _profile binary"), "shingle-sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    regions = stage(docs.select("text").mapInArrow(_deal_keys(1 + total // (3 * GROUP_KEYS), alike),
+    regions = stage(docs.select("text").mapInArrow(_deal_keys(1 + total // (3 * GROUP_KEYS), alike, words),
                                                    "group long, keys binary, sets binary")
                     .groupBy("group").applyInArrow(_shared_keys, "region long, set long, members long"), "regions")
-    verifier = _Verifier(docs, described, regions, alike)
+    verifier = _Verifier(docs, described, regions, alike, words)
     weight = regions.groupBy("set").agg(F.sum("members").alias("weight"))
     open_ = regions.join(weight, "set").select("region", "set", "weight", F.col("set").alias("label"))
     links = None

@@ -28,7 +28,7 @@ SHELLS = shell_starts(2**40)
 class ShingleSets:
     """The distinct n-word shingles of each text; a shorter text is one shingle, an empty one has none."""
 
-    def __init__(self, texts: pa.Array, n: int = 4):
+    def __init__(self, texts: pa.Array, n: int):
         words = Words(texts, lower=True)
         hashes, starts = words.hashes(), ngram_starts(words, n)
         row, found = [words.rows()[starts]], [ngrams(hashes, n)[starts]]
@@ -91,9 +91,9 @@ def block_keys(sets: ShingleSets, alike: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def overlap_percent_reached(left: pa.Array, right: pa.Array, alike: int) -> np.ndarray:
-    """Whether each pair of texts has 100 * intersection >= alike * union."""
-    a, b = ShingleSets(left), ShingleSets(right)
+def overlap_percent_reached(left: pa.Array, right: pa.Array, alike: int, n: int) -> np.ndarray:
+    """Whether the n-word shingles of each pair of texts have 100 * intersection >= alike * union."""
+    a, b = ShingleSets(left, n), ShingleSets(right, n)
     salt_a, salt_b = mix(a.row.astype(np.uint64)), mix(b.row.astype(np.uint64))
     common = np.isin(a.shingles ^ salt_a, b.shingles ^ salt_b, assume_unique=True)
     shared = np.bincount(a.row[common], minlength=len(left))
