@@ -33,10 +33,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of similar texts the document with the smallest id; texts without words go."""
-    docs = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
-    groups = link_documents(docs.select(F.col("_id").alias("doc_id"), "text"), SIMILAR_PERCENT, SIMILAR_WORDS)
-    first = groups.filter("n_shingles > 0 AND doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(first, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
+    docs = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")),
+                             "_key": F.xxhash64("doc_id", "text")})  # rows with one id may hold different texts
+    groups = (link_documents(docs.select(F.col("_key").alias("doc_id"), "text"), SIMILAR_PERCENT, SIMILAR_WORDS)
+              .filter("n_shingles > 0").select(F.col("doc_id").alias("_key"), F.col("component_id").alias("_group")).distinct())
+    first = (docs.select("_id", "_key").join(groups, "_key").groupBy("_group")
+             .agg(F.min(F.struct("_id", "_key")).alias("_first")).select("_first._key"))
+    return docs.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_id", "_key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,3 +10,10 @@ def test_a_document_with_a_fifth_added_is_a_near_copy(spark):
     docs = spark.createDataFrame([(1, " ".join(words[:1_000])), (2, " ".join(words)), (3, "another text of a few words")],
                                  "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {1, 3}
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = ["a first text that is like no other", "quite another story told in other words"]
+    docs = spark.createDataFrame([(7, texts[0]), (7, texts[1]), (7, texts[1]), (5, None), (9, texts[0])], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(7, texts[0]), (7, texts[1])]
