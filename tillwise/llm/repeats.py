@@ -1,11 +1,11 @@
-"""Remove passages that repeat across documents, with prefix-partitioned suffix trees.
+"""Remove passages that repeat across documents, with fingerprints grouped by prefix.
 
 Every word position begins a suffix. Suffixes are split by their first words
 into groups that fit in memory; a first word that begins too many suffixes is
 extended by the next one, so prefixes vary in length. In a group, suffixes that
-agree in ``length`` words hang below one node of the group's suffix tree. The
-tree is cut at that depth: a longer repeat is a chain of such nodes, which the
-last step joins into one maximal span.
+agree in ``length`` words have equal fingerprints. No suffix tree is built,
+because repeats of ``length`` words decide all that is removed: a longer repeat
+is a chain of them, which the last step joins into one maximal span.
 
 Suffixes travel as fingerprints of their first ``length`` words, packed by slices
 of documents. A slice sends each fingerprint for its smallest doc_id only, so a
@@ -86,7 +86,7 @@ class PrefixPlan:
 
 
 def _smallest_ids(prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For every suffix the smallest id below its node of the tree."""
+    """For every suffix the smallest id that has its fingerprint."""
     order = np.argsort(prints, kind="stable")
     ordered = prints[order]
     nodes = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
