@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
 from helpers import linked, rows_of
 
 from tillwise.llm import jaccard
+from tillwise.llm.shingle_sets import SHELLS, ShingleSets, block_keys
 
 
 def test_odd_documents_match_brute_force(odd_docs):
@@ -25,3 +28,10 @@ def test_longer_shingles_match_brute_force(odd_docs):
 
 def test_no_documents(no_docs):
     assert rows_of(jaccard.link_documents(no_docs)) == []
+
+
+@pytest.mark.parametrize("alike", [80, 82, 84, 85, 90])
+def test_long_texts_need_few_keys(alike):
+    sizes = [alike * int(start) // 100 + 1 for start in SHELLS[8:24]]  # the least that reach into the next shell
+    sets = ShingleSets(pa.array([" ".join(f"w{i}" for i in range(size + 4)) for size in sizes]), 5)
+    assert len(block_keys(sets, alike)[0]) < 2 * sum(sizes)

@@ -67,7 +67,8 @@ def block_keys(sets: ShingleSets, alike: int) -> tuple[np.ndarray, np.ndarray]:
             member &= 100 * sets.sizes >= alike * SHELLS[own]
         # |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|)
         differences = (100 - alike) * 2 * (SHELLS[np.maximum(own, 0) + 1] - 1) // (100 + alike)
-        spare = np.where(differences > 0, 1 + differences // 12, 0)
+        # More blocks stay empty where more differences are allowed; too few spare ones would never be enough.
+        spare = np.where(differences > 0, 1 + differences // (12 if alike >= 85 else 4), 0)
         blocks, deal = differences + 1 + spare, 0
         active = np.flatnonzero(member)
         while len(active):
