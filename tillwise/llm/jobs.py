@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import jaccard, mixing, packing, quality, repeats, search, sharding, urls
+from tillwise.llm import divergence, jaccard, manifest, mixing, packing, quality, repeats, search, sharding, urls
 from tillwise.llm.near_vectors import link_vectors
+from tillwise.llm.token_files import read_token_files, write_token_files
+from tillwise.session import scratch_path
 
 #: Verdicts for hosts and the paths below them; all other URLs are judged by their features.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -75,3 +77,30 @@ def packed_pieces(spark: SparkSession, tables_dir: str, ranks_path: str | None =
     pieces = packing.pack_documents(read(spark, tables_dir, "documents"), packing.load_ranks(path))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in the written files, with a checksum of the ids read back."""
+    path = tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    files = write_token_files(read(spark, tables_dir, "documents"), path, scratch_path(spark, "tokens"), end_id=2)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest entry of every document, and whether it still verifies after a change to one in seven.
+
+    The change adds 1 to n_chars where a checksum of the id is divisible by 7, to
+    show that the manifest tells changed rows from untouched ones.
+    """
+    docs = read(spark, tables_dir, "documents")
+    grown = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+    changed = [F.col("n_chars").cast("decimal(20, 0)") + grown if c == "n_chars" else F.col(c) for c in manifest.COLUMNS]
+    entries = manifest.build_manifest(docs.withColumn("found", manifest.leaf_digest(*changed)), ["found"])
+    return (entries.withColumn("folded_root", manifest.folded_root(F.col("found"), F.col("witness")))
+            .select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("witness")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every source's vocabulary differs from the other sources of its language, and by which terms."""
+    return divergence.audit_sources(read(spark, tables_dir, "documents"))
