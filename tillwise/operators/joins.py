@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+#: The most rows that an in-place join broadcasts at once.
+PART_ROWS = 1_000_000
+
+
+def join_in_place(rows: DataFrame, marks: DataFrame, keys: list[str], how: str, part_rows: int = PART_ROWS) -> DataFrame:
+    """Join wide ``rows`` with narrow ``marks`` without shuffling the rows.
+
+    The marks are broadcast. More than ``part_rows`` of them are dealt into parts
+    by a hash of the keys, and each part joins its share of the rows in a scan of
+    its own, so no broadcast outgrows the limit. The marks are read several times
+    and should be checkpointed; ``how`` is a join that keeps or drops left rows.
+    """
+    parts = max(1, -(-marks.count() // part_rows))
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts))
+    return reduce(DataFrame.unionByName, (
+        (rows if parts == 1 else rows.filter(part == i)).join(F.broadcast(marks if parts == 1 else marks.filter(part == i)), keys, how)
+        for i in range(parts)))
