@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 
 from oracle import assert_same_rows
+from tillwise.operators.applications import ACCEPTED_COLUMNS, REJECTED_COLUMNS
 from tillwise.operators.conform import MEMBERS_SCHEMA
 from tillwise.plans import hourly_loads
 from tillwise.sources import snapshots
+from tillwise.sources.csv_drops import read_outcome
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -39,3 +42,20 @@ def test_failed_hours_and_repeated_runs_add_nobody(spark, scratch):
         added = hourly_loads.load_hours(spark, database, outcomes, verdicts, at)
         assert sorted((r.run_stamp, r.member_id, r.last_name) for r in added.collect()) == expected
     assert snapshots.read_published(spark, database, "members").count() == 2
+
+
+def test_every_hour_has_both_outcomes_and_a_rerun_replaces_them(spark, scratch):
+    at = dt.datetime(2026, 5, 3, 19, 0)
+    columns = "source_file string, line_no int, dropped_at timestamp, name string, email string, date_of_birth string, mobile_no string"
+    # Made-up applicants: one is refused at first, for a mobile that a later drop corrects.
+    first = [("a.csv", 1, at, "Ada Tan", "ada@example.com", "1974-09-10", "01234567"),
+             ("a.csv", 2, at, "Li Wu", "li@example.com", "1980-01-02", "123")]
+    corrected = [first[0], (*first[1][:6], "12345678")]
+    for rows, rejected in ((first, 1), (corrected, 0), ([first[1]], 1)):
+        hourly_loads.run_hours(spark.createDataFrame(rows, columns), scratch)
+        counts = []
+        for outcome, names in (("successful", ACCEPTED_COLUMNS), ("unsuccessful", REJECTED_COLUMNS)):
+            files = glob.glob(f"{scratch}/{outcome}/run_stamp=20260503_190000/part-*")
+            assert files and all(open(file, encoding="utf-8").readline().strip() == ",".join(names) for file in files)
+            counts.append(read_outcome(spark, scratch, outcome, "20260503_190000", names).count())
+        assert counts == [len(rows) - rejected, rejected]

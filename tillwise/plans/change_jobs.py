@@ -16,6 +16,7 @@ from tillwise.operators import changes as change_ops
 from tillwise.operators.quality import check_rows, sales_table_rules
 from tillwise.session import checkpoint_root
 from tillwise.sources import snapshots
+from tillwise.sources.tables import STORAGE_KEYS
 
 
 class PublishRefused(RuntimeError):
@@ -33,13 +34,19 @@ def publish_fulfilment(spark: SparkSession, database: str, completions: DataFram
     """Apply completion messages to purchases; messages that do not count go to ``fulfilment_quarantine``.
 
     Only status and completed_at change, and only to valid values, so rows
-    that were already dirty are carried over as they were.
+    that were already dirty are carried over as they were. Only the folders of
+    purchases whose range of ids has a message are read and rewritten.
     """
     checkpoint_root(spark)
-    current = snapshots.read_published(spark, database, "purchases")
-    result = change_ops.apply_completions(current, completions, role_members, grants)
-    return snapshots.publish_tables(spark, database, {
-        "purchases": result.purchases, "fulfilment_quarantine": result.quarantine})
+    parts = snapshots.current_parts(spark, database)["purchases"]
+    touched = snapshots.touched_parts(parts, completions, "transaction_id") or parts[:1]
+    if not set(change_ops.FULFILMENT_COLUMNS) <= set(snapshots.read_parts(spark, database, parts).columns):
+        touched = parts  # sales stored before fulfilment was tracked all get its columns first
+    result = change_ops.apply_completions(snapshots.read_parts(spark, database, touched), completions, role_members, grants)
+    changed = snapshots.write_rows(result.purchases, database, "purchases", "transaction_id")
+    return snapshots.commit_parts(spark, database, {
+        "purchases": [part for part in parts if part not in touched] + changed,
+        "fulfilment_quarantine": snapshots.write_rows(result.quarantine, database, "fulfilment_quarantine")})
 
 
 def publish_catalogue_changes(spark: SparkSession, database: str, changes: DataFrame, sold_items: DataFrame,
@@ -64,11 +71,11 @@ def publish_basket_load(spark: SparkSession, database: str, staged: DataFrame, m
     """Load staged baskets: append headers and lines, and keep refused baskets in ``basket_quarantine``.
 
     New headers and lines are checked against the table constraints first; a
-    single violation refuses the whole load.
+    single violation refuses the whole load. Rows that are already there are not
+    written again.
     """
     checkpoint_root(spark)
     purchases = snapshots.read_published(spark, database, "purchases")
-    lines = snapshots.read_published(spark, database, "purchase_items")
     load = basket_ops.load_baskets(staged, members, catalogue, purchases)
     header_cols = change_ops.PURCHASE_COLUMNS
     line_cols = ["transaction_id", "item_id", "quantity", "unit_price", "unit_weight_kg"]
@@ -78,7 +85,5 @@ def publish_basket_load(spark: SparkSession, database: str, staged: DataFrame, m
     new_lines = load.lines.select(*line_cols).checkpoint(eager=True)
     _refuse_violations(headers, "purchases")
     _refuse_violations(new_lines, "purchase_items")
-    return snapshots.publish_tables(spark, database, {
-        "purchases": purchases.select(*header_cols).unionByName(headers),
-        "purchase_items": lines.select(*line_cols).unionByName(new_lines),
-        "basket_quarantine": load.quarantine})
+    return snapshots.publish_tables(
+        spark, database, {"basket_quarantine": load.quarantine}, {"purchases": headers, "purchase_items": new_lines}, STORAGE_KEYS)

@@ -20,19 +20,19 @@ from tillwise.plans.application_reports import CLEAN_APPLICATIONS_SQL, load_appl
 from tillwise.session import scratch_path
 from tillwise.sources import snapshots
 from tillwise.sources.csv_drops import read_outcome, write_outcomes
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import STORAGE_KEYS, read_table
 
 
 def run_hours(applications: DataFrame, outcome_dir: str) -> DataFrame:
     """Write the accepted and rejected rows of every hour; return run_stamp and passed for each."""
     stamp = F.date_format(utc_hour("dropped_at"), "yyyyMMdd_HHmmss")
     records = ops.clean_applications(applications.withColumn("run_stamp", stamp), keep=("run_stamp",)).persist()
-    write_outcomes(records.filter("accepted").select("run_stamp", *ops.ACCEPTED_COLUMNS), outcome_dir, "successful")
-    write_outcomes(records.filter("NOT accepted").select("run_stamp", *ops.REJECTED_COLUMNS), outcome_dir,
-                   "unsuccessful")
     accepted = F.count_if("accepted")
     verdicts = (records.groupBy("run_stamp")
                 .agg(ops.gate_passes(accepted, F.count(F.lit(1)) - accepted).alias("passed")).checkpoint(eager=True))
+    write_outcomes(records.filter("accepted").select("run_stamp", *ops.ACCEPTED_COLUMNS), outcome_dir, "successful", verdicts)
+    write_outcomes(records.filter("NOT accepted").select("run_stamp", *ops.REJECTED_COLUMNS), outcome_dir,
+                   "unsuccessful", verdicts)
     records.unpersist()
     return verdicts
 
@@ -45,10 +45,9 @@ def load_hours(spark: SparkSession, database: str, outcome_dir: str, verdicts: D
     nobody, and neither does an hour that was loaded before. Later hours get
     higher keys.
     """
-    current = snapshots.read_published(spark, database, "members").select(*member_ops.MEMBER_COLUMNS)
+    current = snapshots.read_published(spark, database, "members")
     due = verdicts.filter("passed").select("run_stamp")
-    known = "member_loads" in snapshots.current_folders(spark, database)
-    if known:
+    if "member_loads" in snapshots.current_parts(spark, database):
         due = due.join(snapshots.read_published(spark, database, "member_loads"), "run_stamp", "left_anti")
     accepted = read_outcome(spark, outcome_dir, "successful", None, ops.ACCEPTED_COLUMNS).join(due, "run_stamp")
     rows = member_ops.new_member_rows(
@@ -56,11 +55,8 @@ def load_hours(spark: SparkSession, database: str, outcome_dir: str, verdicts: D
         ("run_stamp", *ops.ACCEPTED_COLUMNS), keep=("run_stamp",))
     bad = rows.filter(F.size(broken_rules(sales_table_rules()["members"])) > 0).select("run_stamp").distinct()
     added = rows.join(bad, "run_stamp", "left_anti").checkpoint(eager=True)
-    loads = added.select("run_stamp").distinct()
-    if known:
-        loads = loads.unionByName(snapshots.read_published(spark, database, "member_loads"))
-    snapshots.publish_tables(spark, database, {
-        "members": current.unionByName(added.drop("run_stamp")), "member_loads": loads})
+    snapshots.publish_tables(spark, database, {}, {
+        "members": added.drop("run_stamp"), "member_loads": added.select("run_stamp").distinct()}, STORAGE_KEYS)
     return added
 
 

@@ -12,7 +12,7 @@ from tillwise.operators.applications import ACCEPTED_COLUMNS
 from tillwise.plans.application_reports import CLEAN_APPLICATIONS_SQL, clean_applications
 from tillwise.sources import snapshots
 from tillwise.sources.csv_drops import read_outcome
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import STORAGE_KEYS, read_table
 
 
 def member_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,22 +32,21 @@ def load_members(spark: SparkSession, database: str, outcome_dir: str, run_stamp
                  loaded_at: dt.datetime) -> bool:
     """Append the accepted rows that one application run wrote to the members table of a database folder.
 
-    Every new row is validated first; one bad row refuses the whole load. The
+    Only the new rows are written. Each is validated first; one bad row refuses the whole load. The
     stamps of loaded runs are published with the members, so loading a run
     again adds nobody. Returns whether anything was published.
     """
-    current = snapshots.read_published(spark, database, "members").select(*ops.MEMBER_COLUMNS)
-    run = spark.createDataFrame([(run_stamp,)], "run_stamp string")
-    if "member_loads" in snapshots.current_folders(spark, database):
+    current = snapshots.read_published(spark, database, "members")
+    if "member_loads" in snapshots.current_parts(spark, database):
         earlier = snapshots.read_published(spark, database, "member_loads")
         if earlier.filter(F.col("run_stamp") == run_stamp).limit(1).count():
             return False
-        run = earlier.unionByName(run)
     accepted = read_outcome(spark, outcome_dir, "successful", run_stamp, ACCEPTED_COLUMNS)
     typed = accepted.withColumn("above_18", F.col("above_18").cast("boolean"))
     rows = ops.new_member_rows(typed, current, loaded_at, tuple(ACCEPTED_COLUMNS)).checkpoint(eager=True)
     ops.validate_member_rows(rows)
-    snapshots.publish_tables(spark, database, {"members": current.unionByName(rows), "member_loads": run})
+    run = spark.createDataFrame([(run_stamp,)], "run_stamp string")
+    snapshots.publish_tables(spark, database, {}, {"members": rows, "member_loads": run}, STORAGE_KEYS)
     return True
 
 

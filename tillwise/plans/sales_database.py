@@ -16,7 +16,7 @@ from tillwise.plans.application_reports import CLEAN_APPLICATIONS_SQL, clean_app
 from tillwise.plans.basket_reports import JUDGED_BASKETS_SQL
 from tillwise.session import scratch_path
 from tillwise.sources import snapshots
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import STORAGE_KEYS, read_table
 
 #: Parents before their children.
 TABLE_ORDER = ("members", "catalogue", "purchases", "purchase_items")
@@ -33,13 +33,13 @@ def publish_valid_rows(spark: SparkSession, database: str, tables: dict[str, Dat
     for name in TABLE_ORDER:
         judged = quality.judge_rows(tables[name], name, published)
         folders[name] = snapshots.write_rows(judged.filter("reason IS NULL").drop("reason"), database, name)
-        published[name] = spark.read.parquet(f"{database}/{folders[name]}")
+        published[name] = snapshots.read_parts(spark, database, folders[name])
         row = F.to_json(F.struct(*tables[name].columns)).alias("row")
         key = quality.row_key(quality.sales_table_rules()[name]).alias("row_key")
         bad = judged.filter("reason IS NOT NULL").select(F.lit(name).alias("table_name"), key, "reason", row)
         refused = bad if refused is None else refused.unionByName(bad)
     folders["refused_rows"] = snapshots.write_rows(refused, database, "refused_rows")
-    snapshots.commit_folders(spark, database, folders)
+    snapshots.commit_parts(spark, database, folders)
 
 
 def sales_tables_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,13 +57,13 @@ def build_database(spark: SparkSession, database: str, accepted: DataFrame, cata
     """
     members = member_ops.new_member_rows(accepted, spark.createDataFrame([], MEMBERS_SCHEMA), loaded_at)
     member_ops.validate_member_rows(members)
-    snapshots.publish_tables(spark, database, {"members": members, "catalogue": catalogue})
+    snapshots.publish_tables(spark, database, {"members": members, "catalogue": catalogue}, keys=STORAGE_KEYS)
     load = basket_ops.load_baskets(baskets, snapshots.read_published(spark, database, "members"), catalogue,
                                    spark.createDataFrame([], PURCHASES_SCHEMA))
     snapshots.publish_tables(spark, database, {
         "purchases": load.headers.withColumnRenamed("basket_ts", "transaction_ts").select(*PURCHASE_COLUMNS),
         "purchase_items": conform_table(load.lines, PURCHASE_ITEMS_SCHEMA),
-        "basket_quarantine": load.quarantine})
+        "basket_quarantine": load.quarantine}, keys=STORAGE_KEYS)
 
 
 def member_spending(members: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SALES_TABLES = ("purchases", "purchase_items", "catalogue", "members")
+#: The columns by whose ranges the growing tables are stored, so that a change finds the folders it touches.
+STORAGE_KEYS = {"members": "member_id", "purchases": "transaction_id", "purchase_items": "transaction_id"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
