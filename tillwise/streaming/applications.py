@@ -1,8 +1,9 @@
 """Application drops processed as a file stream.
 
-The stream carries the paths of arriving files, not their rows. Each
-micro-batch drops the files whose names it has processed before, reads the new
-ones with their columns bound by each file's own header, and writes the batch's
+The stream carries the paths of arriving files, not their rows. Spark's keyed
+state remembers the names of all files, so a name is passed on once, and a
+micro-batch takes as long after years as on the first day. Each micro-batch reads its new
+files with their columns bound by each file's own header, and writes the batch's
 records, accepted and rejected CSVs and gate verdict to its own folders. The gate judges the
 files that landed within one UTC hour together, also when the stream catches up
 on many hours at once. Since files are known by name, an hour with only new files
@@ -31,18 +32,16 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("date_of_birth", T.StringType()), T.StructField("mobile_no", T.StringType()),
     T.StructField("above_18", T.BooleanType()), T.StructField("accepted", T.BooleanType()),
 ])
-LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 COUNT_SCHEMA = T.StructType([T.StructField("batch_hour", T.TimestampType()),
                              T.StructField("successful", T.LongType()),
                              T.StructField("unsuccessful", T.LongType())])
 
 
 def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str, multiline: bool = True) -> None:
-    """Clean one micro-batch of drop files (path, source_file, landed_at) and record its outputs and counts."""
+    """Clean one micro-batch of new drop files (path, source_file, landed_at) and record its outputs and counts."""
     spark = batch.sparkSession
-    seen = read_batches(spark, out_dir, "ledger", LEDGER_SCHEMA, before=batch_id).select("source_file")
     # At most files_per_batch paths, which Spark's file source has listed on the driver already.
-    fresh = batch.join(seen, "source_file", "left_anti").collect()
+    fresh = batch.collect()
     if not fresh:  # only files that landed again
         return
     records = ops.clean_applications(read_applications(spark, [row.path for row in fresh], multiline))
@@ -60,7 +59,6 @@ def process_drop_batch(batch: DataFrame, batch_id: int, out_dir: str, multiline:
               .agg(F.coalesce(F.sum("ok"), F.lit(0)).alias("successful"),
                    F.coalesce(F.sum("bad"), F.lit(0)).alias("unsuccessful")))
     write_batch(counts, out_dir, "counts", batch_id)
-    write_batch(spark.createDataFrame([(row.source_file,) for row in fresh], LEDGER_SCHEMA), out_dir, "ledger", batch_id)
 
 
 def start_application_stream(spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str,
@@ -74,7 +72,8 @@ def start_application_stream(spark: SparkSession, drop_dir: str, out_dir: str, c
     arrivals = (spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA)
                 .option("pathGlobFilter", "*.csv").option("maxFilesPerTrigger", files_per_batch).load(drop_dir)
                 .select("path", F.substring_index("path", "/", -1).alias("source_file"),
-                        F.col("modificationTime").alias("landed_at")))
+                        F.col("modificationTime").alias("landed_at"))
+                .dropDuplicates(["source_file"]))
     writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_drop_batch(df, batch_id, out_dir, multiline=multiline)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -1,20 +1,25 @@
 """Both upload feeds ingested as one stream.
 
-Each micro-batch keeps the earliest copy of every upload it brings (by arrival,
-then stream position) and leaves out uploads that an earlier batch has judged.
-The written outcomes are the record of those, so nothing expires: an upload
-counts however late it arrives, and a copy never counts again, also after a
-restart. Outcomes, dead letters and date-partitioned metadata go to per-batch
-folders.
+Spark's keyed state remembers the first copy of every upload ever seen: when it
+arrived and where it lies in the feed's files. It holds no payload and runs no
+Python, and a micro-batch touches only the uploads that it brings, so batches take
+as long after years as on the first day. A copy counts when its upload is first seen
+in its own micro-batch; the payloads of these copies alone are then read in place.
+Nothing expires: an upload counts however late it arrives, and a copy never
+counts again, also after a restart. Outcomes, dead letters and date-partitioned
+metadata go to per-batch folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators import uploads as ops
+from tillwise.operators.joins import join_in_place
+from tillwise.session import checkpoint_root
 from tillwise.streaming.batches import batch_path, read_batches, write_batch
 
 UPLOAD_SCHEMA = T.StructType([
@@ -28,28 +33,45 @@ OUTCOME_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType()), T.Struc
                                T.StructField("reason", T.StringType())])
 
 
-def process_upload_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Judge the uploads of one micro-batch that no earlier batch has judged, and write their outputs."""
-    judged = ops.judged_uploads(batch, *ops.UPLOAD_COLUMNS).persist()  # feeds three outputs
-    ledger = read_batches(batch.sparkSession, out_dir, "outcomes", OUTCOME_SCHEMA, before=batch_id).select("upload_id")
-    # The ledger grows with the stream, so it is cut to the ids at hand before it is joined.
-    seen = ledger.join(judged.select("upload_id"), "upload_id", "left_semi")
-    new = judged.join(seen, "upload_id", "left_anti")
-    write_batch(ops.dead_letters(new), out_dir, "dead_letters", batch_id)
-    (ops.upload_metadata(new).write.mode("overwrite").partitionBy("upload_date")
+def first_copies(uploads: DataFrame) -> DataFrame:
+    """For every upload of a stream, the earliest copy's place in the files and whether this micro-batch is its first.
+
+    All rows of a micro-batch carry the same current time, also when it is
+    replayed, so an upload is new when its first and last time are equal.
+    """
+    copies = ops.placed_copies(uploads).withColumn("_batch_time", F.current_timestamp())
+    return (copies.groupBy("upload_id").agg(F.min("_order").alias("_first"),
+                                            (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
+            .select("upload_id", "_first._file", "_first._row", "is_new"))
+
+
+def process_upload_batch(firsts: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Judge the uploads that a micro-batch brings for the first time, and write their outputs."""
+    spark = firsts.sparkSession
+    new = firsts.filter("is_new").select("_file", "_row").checkpoint()
+    # At most the files of this micro-batch, which Spark's file source has listed on the driver already.
+    files = [row._file for row in new.select("_file").distinct().collect()]
+    uploads = (ops.with_place(spark.read.schema(UPLOAD_SCHEMA).parquet(*files)) if files else
+               spark.createDataFrame([], UPLOAD_SCHEMA).select("*", F.lit("").alias("_file"), F.lit(0).cast("long").alias("_row")))
+    judged = ops.validate_uploads(join_in_place(uploads, new, ["_file", "_row"], "left_semi"))
+    write_batch(ops.dead_letters(judged), out_dir, "dead_letters", batch_id)
+    (ops.upload_metadata(judged).write.mode("overwrite").partitionBy("upload_date")
      .parquet(batch_path(out_dir, "metadata", batch_id)))
-    write_batch(new.select("upload_id", "outcome", "reason"), out_dir, "outcomes", batch_id)
-    judged.unpersist()
+    write_batch(judged.select("upload_id", "outcome", "reason"), out_dir, "outcomes", batch_id)
 
 
 def start_upload_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         files_per_batch: int | None = None, available_now: bool = True,
                         interval: str = "1 minute") -> StreamingQuery:
-    """Stream uploads (Parquet files) from ``source_dir``, each upload_id processed once."""
+    """Stream uploads (Parquet files) from ``source_dir``, each upload_id processed once.
+
+    Files must stay where they landed until their micro-batch is done.
+    """
+    checkpoint_root(spark)
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint)
+    writer = (first_copies(reader.parquet(source_dir)).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: process_upload_batch(df, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
