@@ -20,12 +20,12 @@ import json
 import struct
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,9 +39,13 @@ MARK = b"TOKN"
 _ENDING = struct.Struct("<QI4s")
 #: A task starts a new file once the current one holds so many ids.
 FILE_IDS = 2**28
-SLICE_BYTES = 8_000_000
-#: A task keeps the ids of about so many pieces of text, then starts afresh.
+SLICE_BYTES = 4_000_000
+#: A Python worker keeps the ids of about so many pieces of text, also between its tasks, then starts afresh.
 KNOWN_PIECES = 1_000_000
+PIECES_AT_ONCE = 20_000
+
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -78,8 +82,9 @@ class TextEncoder:
     """Encodes whole texts by encoding every distinct piece of them only once.
 
     A byte-level tokenizer without a normalizer always starts a token at a space
-    that has a visible character on either side, so texts may be cut there
-    without changing their ids. Texts of other tokenizers are not cut.
+    that has a visible character on either side, and at a stop or line break after
+    a letter, so texts may be cut there without changing their ids. Texts of other
+    tokenizers are not cut.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -87,6 +92,8 @@ class TextEncoder:
         splitter = settings["pre_tokenizer"] or {}
         self._cuts = (settings["normalizer"] is None and splitter.get("type") == "ByteLevel"
                       and splitter["use_regex"] and not splitter["add_prefix_space"])
+        self._stops = np.zeros(256, bool)
+        self._stops[list(set(b"\n.,;:!?") - set("".join(t["content"] for t in settings["added_tokens"]).encode()))] = True
         marks = [t for t in settings["added_tokens"] if t["special"] and not
                  (t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"])]
         self._mark, self._mark_id = (marks[0]["content"], marks[0]["id"]) if marks and self._cuts else ("", None)
@@ -105,11 +112,12 @@ class TextEncoder:
         if self._cuts:
             visible = (data > 32) & (data < 127)
             cut[1:-2] = (data[1:-1] == 32) & (visible[:-2] | visible[2:])
+            cut[1:-1] |= self._stops[data[1:]] & _LETTER[data[:-1]]
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
         distinct = pieces.dictionary_encode()
-        places = self._learn(distinct.dictionary)[distinct.indices.to_numpy()]
+        places = self._learn(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
         ends = np.searchsorted(bounds, offsets[1:])  # the pieces before the end of each text
         places = np.insert(places, ends, 0)
         sizes = np.diff(self._bounds)[places]
@@ -119,26 +127,40 @@ class TextEncoder:
 
     def _forget(self) -> None:
         """Keep the ids of no piece; place 0 holds the end id."""
-        self._pieces = pa.array([None], pa.large_string())
+        self._places: dict[str, int] = {}
         self._ids, self._bounds = np.array([self._end_id], np.uint32), np.array([0, 1])
 
-    def _learn(self, pieces: pa.Array) -> np.ndarray:
+    def _learn(self, pieces: list[str]) -> np.ndarray:
         """Where the ids of each of some distinct pieces are kept."""
-        if len(self._pieces) > KNOWN_PIECES:
+        if len(self._places) > KNOWN_PIECES:
             self._forget()
-        new = pieces.filter(pc.invert(pc.is_in(pieces, self._pieces)))
-        alone = pc.match_substring(new, self._mark) if self._mark else pa.array([True] * len(new), pa.bool_())
-        joined, alone = new.filter(pc.invert(alone)), new.filter(alone)
-        # Special tokens stand alone, so between the pieces of one long text they keep these apart.
-        text = self._mark.join([*joined.to_pylist(), ""])
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        marks = np.flatnonzero(ids == self._mark_id) if self._mark else np.zeros(0, np.int64)
-        rest = [e.ids for e in self._tokenizer.encode_batch_fast(alone.to_pylist(), add_special_tokens=False)]
-        sizes = np.concatenate([np.diff(marks, prepend=-1) - 1, np.array([len(i) for i in rest], np.int64)])
-        self._pieces = pa.concat_arrays([self._pieces, joined, alone])
-        self._ids = np.concatenate([self._ids, np.delete(ids, marks), np.fromiter(chain.from_iterable(rest), np.uint32)])
+        places = np.fromiter(map(self._places.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(places < 0)
+        new = [pieces[i] for i in unknown.tolist()]
+        places[unknown] = np.arange(len(self._places) + 1, len(self._places) + 1 + len(new))
+        self._places.update(zip(new, places[unknown].tolist(), strict=True))
+        found = [self._encode_pieces(new[i : i + PIECES_AT_ONCE]) for i in range(0, len(new), PIECES_AT_ONCE)]
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in found)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(sizes for _, sizes in found)])
         self._bounds = np.append(self._bounds, self._bounds[-1] + np.cumsum(sizes))
-        return pc.index_in(pieces, self._pieces).to_numpy()
+        return places
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in order, and the number of ids of each."""
+        if self._mark and not any(self._mark in piece for piece in pieces):
+            # A special token stands alone, so between the pieces of one long text it keeps them apart.
+            text = self._mark.join([*pieces, ""])
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            marks = np.flatnonzero(ids == self._mark_id)
+            return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        each = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(each), np.uint32), np.array([len(ids) for ids in each], np.int64)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
+    """The encoder of this Python worker, which it keeps between its tasks."""
+    return TextEncoder(tokenizer_json, end_id)
 
 
 class _Writer:
@@ -198,7 +220,7 @@ class TokenFile:
 def _write(folder: str, tokenizer_json: str, end_id: int,
            file_ids: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, written = TextEncoder(tokenizer_json, end_id), TaskContext.get().partitionId(), []
+        encoder, part, written = _encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), []
         for batch in slices(batches, size=min(SLICE_BYTES, file_ids)):
             if not written or written[-1].ids >= file_ids:
                 if written:
