@@ -29,61 +29,85 @@ def _refuse_violations(df: DataFrame, table: str) -> None:
         raise PublishRefused(f"{table} would break its constraints, for example {[tuple(r) for r in bad]}")
 
 
-def publish_fulfilment(spark: SparkSession, database: str, completions: DataFrame,
-                       role_members: DataFrame, grants: DataFrame) -> int:
-    """Apply completion messages to purchases; messages that do not count go to ``fulfilment_quarantine``.
+def complete_sales(draft: snapshots.Draft, completions: DataFrame, role_members: DataFrame, grants: DataFrame) -> None:
+    """Apply completion messages to a draft's purchases; messages that do not count go to ``fulfilment_quarantine``.
 
     Only status and completed_at change, and only to valid values, so rows
     that were already dirty are carried over as they were. Only the folders of
     purchases whose range of ids has a message are read and rewritten.
     """
-    checkpoint_root(spark)
-    parts = snapshots.current_parts(spark, database)["purchases"]
+    parts = draft.parts["purchases"]
     touched = snapshots.touched_parts(parts, completions, "transaction_id") or parts[:1]
-    if not set(change_ops.FULFILMENT_COLUMNS) <= set(snapshots.read_parts(spark, database, parts).columns):
+    if not set(change_ops.FULFILMENT_COLUMNS) <= set(draft.read("purchases").columns):
         touched = parts  # sales stored before fulfilment was tracked all get its columns first
-    result = change_ops.apply_completions(snapshots.read_parts(spark, database, touched), completions, role_members, grants)
-    changed = snapshots.write_rows(result.purchases, database, "purchases", "transaction_id")
-    return snapshots.commit_parts(spark, database, {
-        "purchases": [part for part in parts if part not in touched] + changed,
-        "fulfilment_quarantine": snapshots.write_rows(result.quarantine, database, "fulfilment_quarantine")})
+    result = change_ops.apply_completions(draft.read("purchases", touched), completions, role_members, grants)
+    draft.replace("purchases", result.purchases, touched)
+    draft.replace("fulfilment_quarantine", result.quarantine)
 
 
-def publish_catalogue_changes(spark: SparkSession, database: str, changes: DataFrame, sold_items: DataFrame,
-                              role_members: DataFrame, grants: DataFrame) -> int:
-    """Judge every catalogue request in order; publish the catalogue with each request's outcome.
+def change_catalogue(draft: snapshots.Draft, changes: DataFrame, sold_items: DataFrame, role_members: DataFrame,
+                     grants: DataFrame, refuse_violations: bool = True) -> None:
+    """Judge every catalogue request in order on a draft's catalogue; keep each outcome in ``catalogue_outcomes``.
 
     Past sale lines are untouched: they carry their own price and weight
-    snapshots, so corrections apply to future sales only.
+    snapshots, so corrections apply to future sales only. With
+    ``refuse_violations`` an inserted item that breaks a constraint refuses the
+    whole run.
     """
-    checkpoint_root(spark)
-    current = snapshots.read_published(spark, database, "catalogue")
-    judged = change_ops.judge_catalogue_changes(current, changes, sold_items, role_members, grants)
+    judged = change_ops.judge_catalogue_changes(draft.read("catalogue"), changes, sold_items, role_members, grants)
     catalogue = judged.catalogue.checkpoint(eager=True)
     outcomes = judged.outcomes.checkpoint(eager=True)
-    _refuse_violations(catalogue.join(outcomes.filter("action = 'insert' AND outcome = 'applied'")
-                                      .select("item_id"), "item_id", "left_semi"), "catalogue")
-    return snapshots.publish_tables(spark, database, {"catalogue": catalogue, "catalogue_outcomes": outcomes})
+    if refuse_violations:
+        inserted = outcomes.filter("action = 'insert' AND outcome = 'applied'").select("item_id")
+        _refuse_violations(catalogue.join(inserted, "item_id", "left_semi"), "catalogue")
+    draft.replace("catalogue", catalogue)
+    draft.replace("catalogue_outcomes", outcomes)
 
 
-def publish_basket_load(spark: SparkSession, database: str, staged: DataFrame, members: DataFrame,
-                        catalogue: DataFrame) -> int:
-    """Load staged baskets: append headers and lines, and keep refused baskets in ``basket_quarantine``.
+def load_staged_baskets(draft: snapshots.Draft, staged: DataFrame, members: DataFrame, catalogue: DataFrame, used_ids: DataFrame,
+                        refuse_violations: bool = True) -> None:
+    """Add the sales of staged baskets and their lines to a draft; refused baskets go to ``basket_quarantine``.
 
-    New headers and lines are checked against the table constraints first; a
-    single violation refuses the whole load. Rows that are already there are not
-    written again.
+    New sales get ids above all ``used_ids``. With ``refuse_violations`` a single
+    new header or line that breaks a constraint refuses the whole load; dirty
+    catalogue prices make such rows.
     """
-    checkpoint_root(spark)
-    purchases = snapshots.read_published(spark, database, "purchases")
-    load = basket_ops.load_baskets(staged, members, catalogue, purchases)
-    header_cols = change_ops.PURCHASE_COLUMNS
+    load = basket_ops.load_baskets(staged, members, catalogue, used_ids)
     line_cols = ["transaction_id", "item_id", "quantity", "unit_price", "unit_weight_kg"]
     # A basket's purchase time becomes the sale's transaction time.
-    headers = (load.headers.withColumnRenamed("basket_ts", "transaction_ts").select(*header_cols)
+    headers = (load.headers.withColumnRenamed("basket_ts", "transaction_ts").select(*change_ops.PURCHASE_COLUMNS)
                .checkpoint(eager=True))
     new_lines = load.lines.select(*line_cols).checkpoint(eager=True)
-    _refuse_violations(headers, "purchases")
-    _refuse_violations(new_lines, "purchase_items")
-    return snapshots.publish_tables(
-        spark, database, {"basket_quarantine": load.quarantine}, {"purchases": headers, "purchase_items": new_lines}, STORAGE_KEYS)
+    if refuse_violations:
+        _refuse_violations(headers, "purchases")
+        _refuse_violations(new_lines, "purchase_items")
+    draft.add("purchases", headers)
+    draft.add("purchase_items", new_lines)
+    draft.replace("basket_quarantine", load.quarantine)
+
+
+def publish_fulfilment(spark: SparkSession, database: str, completions: DataFrame,
+                       role_members: DataFrame, grants: DataFrame) -> int:
+    """Publish the purchases of :func:`complete_sales`."""
+    checkpoint_root(spark)
+    draft = snapshots.Draft(spark, database, STORAGE_KEYS)
+    complete_sales(draft, completions, role_members, grants)
+    return draft.commit()
+
+
+def publish_catalogue_changes(spark: SparkSession, database: str, changes: DataFrame, sold_items: DataFrame,
+                              role_members: DataFrame, grants: DataFrame, refuse_violations: bool = True) -> int:
+    """Publish the catalogue of :func:`change_catalogue`."""
+    checkpoint_root(spark)
+    draft = snapshots.Draft(spark, database)
+    change_catalogue(draft, changes, sold_items, role_members, grants, refuse_violations)
+    return draft.commit()
+
+
+def publish_basket_load(spark: SparkSession, database: str, staged: DataFrame, members: DataFrame,
+                        catalogue: DataFrame) -> int:
+    """Publish the sales of :func:`load_staged_baskets`; a constraint violation refuses them all."""
+    checkpoint_root(spark)
+    draft = snapshots.Draft(spark, database, STORAGE_KEYS)
+    load_staged_baskets(draft, staged, members, catalogue, draft.read("purchases"))
+    return draft.commit()

@@ -1,7 +1,8 @@
 """Change jobs over the stored sales, policy and request tables.
 
-Each function returns the judged result without writing; the publishing jobs
-in :mod:`tillwise.plans.change_jobs` write it as a new snapshot.
+The runs that change a table publish it in a database folder of their own, over the
+stored rows, and return it as published. The other functions return what the
+judgement says about each request.
 """
 
 from __future__ import annotations
@@ -10,13 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import changes as ops
-from tillwise.sources.tables import read_table
+from tillwise.plans import change_jobs
+from tillwise.session import scratch_path
+from tillwise.sources import snapshots
+from tillwise.sources.tables import read_table, table_path
 
 
 def _policy(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "team_members"), read_table(spark, tables_dir, "access_grants")
 
 
+def _database(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """A new database folder that starts with the stored rows of one table."""
+    database = scratch_path(spark, f"{table}-changes")
+    snapshots.adopt_tables(spark, database, {table: table_path(tables_dir, table)})
+    return database
+
+
 def fulfilment(spark: SparkSession, tables_dir: str) -> ops.Fulfilment:
     roles, grants = _policy(spark, tables_dir)
     return ops.apply_completions(read_table(spark, tables_dir, "purchases"),
@@ -24,8 +35,10 @@ def fulfilment(spark: SparkSession, tables_dir: str) -> ops.Fulfilment:
 
 
 def fulfilment_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The purchases table after applying every permitted logistics completion message."""
-    return fulfilment(spark, tables_dir).purchases
+    """The purchases table as published after applying every permitted logistics completion message."""
+    database = _database(spark, tables_dir, "purchases")
+    change_jobs.publish_fulfilment(spark, database, read_table(spark, tables_dir, "completions"), *_policy(spark, tables_dir))
+    return snapshots.read_published(spark, database, "purchases")
 
 
 def fulfilment_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +68,12 @@ def catalogue_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_change_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue after applying every change request in order."""
-    return catalogue_changes(spark, tables_dir).catalogue
+    """The catalogue as published after applying every change request in order."""
+    database = _database(spark, tables_dir, "catalogue")
+    change_jobs.publish_catalogue_changes(
+        spark, database, read_table(spark, tables_dir, "catalogue_changes"), read_table(spark, tables_dir, "purchase_items", "item_id"),
+        *_policy(spark, tables_dir), refuse_violations=False)
+    return snapshots.read_published(spark, database, "catalogue")
 
 
 def catalogue_change_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
