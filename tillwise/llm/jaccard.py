@@ -101,15 +101,15 @@ def _similar_texts(alike: int, words: int) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
-def _near_in_regions(alike: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of sets of different classes that share a region and whose profiles may belong to similar sets."""
+def _near_in_clusters(alike: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs of sets of different classes that share a cluster and whose profiles may belong to similar sets."""
     def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by("region")
-        region, sets, label, size, own = (group.column(c).to_numpy() for c in ("region", "set", "label", "size", "own"))
+        group = group.sort_by("cluster")
+        cluster, sets, label, size, own = (group.column(c).to_numpy() for c in ("cluster", "set", "label", "size", "own"))
         counts = np.frombuffer(b"".join(group.column("profile").to_pylist()), np.uint8).reshape(len(sets), -1)
         low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
         found = [np.zeros((2, 0), np.int64)]
-        for members in np.split(np.arange(len(sets)), np.flatnonzero(np.diff(region)) + 1):
+        for members in np.split(np.arange(len(sets)), np.flatnonzero(np.diff(cluster)) + 1):
             left, right = members[own[members] == low], members[own[members] == high]
             # The overlap of counts cut off at a few levels is a product of matrices, and never less than that of the sets.
             levels = np.arange(6)
@@ -142,16 +142,23 @@ class _Verifier:
         self._texts, self._alike, self._words = stage(texts, "region-texts"), alike, words
 
     def near_in_regions(self, open_: DataFrame) -> DataFrame:
-        """Candidate pairs (a, b) within regions; a large region is compared in pairs of blocks."""
+        """Candidate pairs (a, b) within regions; many sets are compared in pairs of blocks.
+
+        Copies that differ in little share many regions. Regions with the same
+        smallest class are therefore compared as one, so that such a pair is
+        compared and returned about once rather than for each of them.
+        """
         profile = self._texts.select("set", "size", "profile").dropDuplicates(["set"])
-        blocks = open_.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-        rows = open_.select("region", "set", "label").join(blocks, "region").join(profile, "set").withColumn(
+        nearby = open_.groupBy("region").agg(F.min("label").alias("cluster"))
+        joined = stage(open_.join(nearby, "region").select("cluster", "set", "label").distinct(), "clusters")
+        blocks = joined.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+        rows = joined.join(blocks, "cluster").join(profile, "set").withColumn(
             "own", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-            "region", "set", "label", "size", "profile", "own", F.least("own", "other").alias("low"),
+            "cluster", "set", "label", "size", "profile", "own", F.least("own", "other").alias("low"),
             F.greatest("own", "other").alias("high"))
-        spread = F.pmod(F.xxhash64("region"), F.lit(1 + open_.count() // BLOCK_SETS)).alias("group")
-        return rows.groupBy(spread, "low", "high").applyInArrow(_near_in_regions(self._alike), "a long, b long")
+        spread = F.pmod(F.xxhash64("cluster"), F.lit(1 + joined.count() // BLOCK_SETS)).alias("group")
+        return rows.groupBy(spread, "low", "high").applyInArrow(_near_in_clusters(self._alike), "a long, b long")
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         def side(name: str, *columns: str) -> DataFrame:

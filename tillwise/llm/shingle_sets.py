@@ -101,7 +101,7 @@ def overlap_percent_reached(left: pa.Array, right: pa.Array, alike: int, n: int)
     return (100 * shared >= alike * (a.sizes + b.sizes - shared)) & (shared > 0)
 
 
-def profiles(sets: ShingleSets, counters: int = 128) -> np.ndarray:
+def profiles(sets: ShingleSets, counters: int = 512) -> np.ndarray:
     """How many shingles of each set fall to each of some counters, 255 at most."""
     cells = sets.row * counters + (mix(sets.shingles) % np.uint64(counters)).astype(np.int64)
     counts = np.bincount(cells, minlength=len(sets.sizes) * counters)
