@@ -89,3 +89,15 @@ def test_tables_without_rows(no_docs, spark):
     assert packing.pack_documents(no_docs, {bytes([i]): i for i in range(256)}).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.score_quality(no_docs, quality.train_quality(no_docs, labels), ["doc_id", "text"]).count() == 0
+
+
+def test_a_text_scores_the_same_whatever_stands_beside_it(spark):
+    """Made-up texts that begin with the word with which another one ends."""
+    weights = np.random.default_rng(1).standard_normal(2**quality.WEIGHT_BITS + 1)
+    texts = ["spam", "spam", None, "spam", "a Spam spam", "", "spam and more", "spam"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    together = {r.doc_id: r._score for r in quality.score_quality(docs.coalesce(1), weights, ["doc_id", "text"]).collect()}
+    for i in range(len(texts)):
+        alone = quality.score_quality(docs.filter(F.col("doc_id") == i), weights, ["doc_id", "text"]).first()._score
+        assert alone == pytest.approx(together[i], abs=1e-12)
+    assert together[0] == pytest.approx(together[1]) == pytest.approx(together[3]) == pytest.approx(together[7])

@@ -45,7 +45,8 @@ def _shape_hashes(words: Words, hashes: np.ndarray) -> np.ndarray:
     kept[words.starts] = True
     before = np.concatenate([[0], np.cumsum(kept)])
     shapes = hash_spans(_SHAPES[marks[kept]], before[words.starts], before[words.ends])
-    shapes[1:][hashes[1:] == hashes[:-1]] = _SAME_AS_LAST
+    row = words.rows()
+    shapes[1:][(hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])] = _SAME_AS_LAST
     return shapes
 
 
