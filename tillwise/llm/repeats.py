@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,41 +177,47 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .groupBy("_id", "_key").agg(F.first("_spans").alias("_spans")))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = Words(batch.column("text"))
-        spans = batch.column("_spans")
-        removed = np.zeros(len(words.starts) + 1, np.int64)
-        per_row = np.diff(spans.offsets.to_numpy()) // 2
-        bounds = spans.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2)
-        at = words.first[np.repeat(np.arange(len(per_row)), per_row)]
-        np.add.at(removed, at + bounds[:, 0], 1)
-        np.add.at(removed, at + bounds[:, 1], -1)
-        kept = np.cumsum(removed)[:-1] == 0
-        row = words.rows()[kept]
-        # A kept word is copied with the separator after it, unless it is its text's last.
-        starts, ends = words.starts[kept], words.ends[kept]
-        ends = ends + np.concatenate([row[1:] == row[:-1], [False]])[: len(ends)]
-        copied = np.zeros(len(words.data) + 1, np.int8)
-        np.add.at(copied, starts, 1)
-        np.add.at(copied, ends, -1)
-        copied = np.cumsum(copied, dtype=np.int8)[:-1] > 0
-        lengths = np.concatenate([[0], np.cumsum(copied)])[words.offsets]
-        data = words.data[copied]
-        data = np.where((data >= 9) & (data <= 13), 32, data).astype(np.uint8)
-        text = pa.LargeStringArray.from_buffers(len(per_row), pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(data))
-        n_removed = words.counts - np.bincount(row, minlength=len(per_row))
-        others = [c for c in batch.schema.names if c not in ("text", "_spans")]
-        yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in others], text.cast(pa.string()), pa.array(words.counts), pa.array(n_removed)],
-            [*others, "_kept", "_words", "_removed"])
-
-
-def remove_repeats(docs: DataFrame, columns: list[str], length: int = LENGTH) -> DataFrame:
+def _cut(keep_layout: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words(batch.column("text"))
+            spans = batch.column("_spans")
+            removed = np.zeros(len(words.starts) + 1, np.int64)
+            per_row = np.diff(spans.offsets.to_numpy()) // 2
+            bounds = spans.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2)
+            at = words.first[np.repeat(np.arange(len(per_row)), per_row)]
+            np.add.at(removed, at + bounds[:, 0], 1)
+            np.add.at(removed, at + bounds[:, 1], -1)
+            kept = np.cumsum(removed)[:-1] == 0
+            row = words.rows()[kept]
+            # A kept word is copied with the separator after it, unless it is its text's last.
+            starts, ends = words.starts[kept], words.ends[kept]
+            ends = ends + np.concatenate([row[1:] == row[:-1], [False]])[: len(ends)]
+            copied = np.zeros(len(words.data) + 1, np.int8)
+            np.add.at(copied, starts, 1)
+            np.add.at(copied, ends, -1)
+            copied = np.cumsum(copied, dtype=np.int8)[:-1] > 0
+            lengths = np.concatenate([[0], np.cumsum(copied)])[words.offsets]
+            data = words.data[copied]
+            data = np.where((data >= 9) & (data <= 13), 32, data).astype(np.uint8)
+            text = pa.LargeStringArray.from_buffers(len(per_row), pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(data))
+            n_removed = words.counts - np.bincount(row, minlength=len(per_row))
+            text = text.cast(pa.string())
+            if keep_layout:
+                text = pc.if_else(pa.array(n_removed == 0), batch.column("text"), text)
+            others = [c for c in batch.schema.names if c not in ("text", "_spans")]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in others], text, pa.array(words.counts), pa.array(n_removed)],
+                [*others, "_kept", "_words", "_removed"])
+    return run
+
+
+def remove_repeats(docs: DataFrame, columns: list[str], length: int = LENGTH, keep_layout: bool = False) -> DataFrame:
     """The given columns with _kept (text), _words and _removed (counts) for every document.
 
     Removed is each word covered by a run of ``length`` words that also starts in
-    a document with a smaller doc_id; what is left is joined by single spaces. A
+    a document with a smaller doc_id; what is left is joined by single spaces. With
+    ``keep_layout``, texts that lose nothing stay exactly as they are. A
     null text counts as empty, and a null doc_id as larger than any other.
     Repeats within a document, or between rows of one doc_id, stay. No rows give
     no rows. ``docs`` should read stored tables, so that a task that runs again
@@ -224,4 +231,4 @@ def remove_repeats(docs: DataFrame, columns: list[str], length: int = LENGTH) ->
     joined = (docs.select(*others, text, own_id.alias("_id"), key.alias("_key")).join(found, ["_id", "_key"], "left")
               .select(*others, "text", F.coalesce("_spans", F.array().cast("array<long>")).alias("_spans")))
     schema = docs.select(*others).schema.add("_kept", "string").add("_words", "long").add("_removed", "long")
-    return joined.mapInArrow(_cut, schema)
+    return joined.mapInArrow(_cut(keep_layout), schema)
