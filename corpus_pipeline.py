@@ -44,9 +44,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; untouched texts keep their layout."""
-    kept = remove_repeats(docs.withColumn("_text", F.col("text")), [*docs.columns, "_text"])
-    text = F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("_text"))
-    cut = kept.filter("_words > _removed").withColumn("text", text)
+    columns = [c for c in docs.columns if c != "text"]
+    cut = remove_repeats(docs, columns, keep_layout=True).filter("_words > _removed").withColumnRenamed("_kept", "text")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
