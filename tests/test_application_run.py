@@ -9,6 +9,7 @@ import pytest
 
 from tillwise.operators.applications import QualityGateError, quality_gate
 from tillwise.plans.application_run import run_applications, stamp_for
+from tillwise.sources import csv_drops
 from tillwise.sources.csv_drops import read_applications
 
 # Made-up applicants for the tests.
@@ -120,3 +121,14 @@ def test_fields_behind_many_other_columns_are_found(spark, scratch):
     _write(drop, "wide.csv", ",".join([*extra, "name", "email", "date_of_birth", "mobile_no"]) + "\n"
            + _csv_line(tuple(extra) + ADULT))
     assert [(r.name, r.mobile_no) for r in read_applications(spark, drop).collect()] == [(ADULT[0], ADULT[3])]
+
+
+def test_commas_in_the_data_add_no_columns(spark, scratch):
+    """Made-up applicants, one with thousands of commas in a quoted name."""
+    drop = os.path.join(scratch, "drop")
+    _write(drop, "a.csv", "name,email,date_of_birth,mobile_no\n" + _csv_line(("x," * 5_000, *ADULT[1:])) + _csv_line(ADULT))
+    _write(drop, "b.csv", '"mobile_no","date_of_birth","email","extra","name"\n' + _csv_line((ADULT[3], ADULT[2], ADULT[1], "e", ADULT[0])))
+    assert csv_drops._header_commas(spark, drop) == 4
+    rows = {(r.source_file, r.line_no): r for r in read_applications(spark, drop).collect()}
+    assert rows["a.csv", 1].name == "x," * 5_000 and rows["a.csv", 1].mobile_no == ADULT[3]
+    assert tuple(rows["a.csv", 2])[2:] == tuple(rows["b.csv", 1])[2:] == ADULT
