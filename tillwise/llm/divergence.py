@@ -124,15 +124,17 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top:
     sources, as the result does.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = stage(docs.mapInArrow(_count(held_rows), "lang string, source string, term string, occurrences long, documents long"),
-                    "term-counts").withColumn("digest", digest(F.col("term")))
+    counted = stage(docs.mapInArrow(
+        _count(held_rows), "lang string, source string, term string, occurrences long, documents long"), "term-counts")
+    counted = counted.withColumn("digest", digest(F.col("term")))
     frequent = stage(counted.groupBy("lang", "digest").agg(F.sum("documents").alias("n"))
                      .filter(F.col("n") >= least_documents).select("lang", "digest"), "frequent-digests")
     counted = counted.join(frequent, ["lang", "digest"], "left_semi")
     spelled = stage(counted.groupBy("lang", "digest").agg(F.min("term").alias("first"), F.max("term").alias("last")), "spellings")
     shared = spelled.filter("first < last").select("lang", "digest", F.lit(True).alias("shared"))
     terms = (counted.join(shared, ["lang", "digest"], "left").withColumn("spelling", F.expr("if(shared, term, null)"))
-             .groupBy("lang", "digest", "spelling", "source").agg(F.sum("occurrences").alias("n"), F.sum("documents").alias("documents"))
+             .groupBy("lang", "digest", "spelling", "source")
+             .agg(F.sum("occurrences").alias("n"), F.sum("documents").alias("documents"))
              .groupBy("lang", "digest", "spelling")
              .agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("counts"),  # one entry per source
                   F.sum("n").alias("n"), F.sum("documents").alias("documents"))
@@ -157,8 +159,9 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top:
              .select("lang", "source", F.lit("pair").alias("part"), F.col("other.source").alias("item"),
                      F.coalesce("value", F.lit(0)).alias("value")))
     own = Window.partitionBy("lang", "source")
-    best = (shares.select("lang", "digest", "spelling", "counts", "q", F.explode(F.expr("arrays_zip(sources.source, shares)")).alias("s"))
-            .select("lang", "digest", "spelling", "counts", "q", F.col("s.source").alias("source"), F.col("s.shares").alias("p"))
+    term = ["lang", "digest", "spelling", "counts", "q"]
+    best = (shares.select(*term, F.explode(F.expr("arrays_zip(sources.source, shares)")).alias("s"))
+            .select(*term, F.col("s.source").alias("source"), F.col("s.shares").alias("p"))
             .filter("p > q and map_contains_key(counts, source)")
             .select("lang", "digest", "spelling", "source", F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
             .withColumn("rank", F.rank().over(own.orderBy(F.desc("value")))).filter(F.col("rank") <= top))

@@ -5,8 +5,8 @@ and the groups' roots form one more tree. Each node is the SHA-256 digest of its
 children's digests as hexadecimal text, one after the other; the last node of a
 level may have one child.
 
-A task appends one aligned block of digests after the other end. Subtrees that wait
-for their sibling stay open, each with the partial witnesses of its leaves; when the
+A task appends the digests of one aligned block one by one. Subtrees that wait for
+their sibling stay open, each with the partial witnesses of its leaves; when the
 sibling is complete, both sides' witnesses gain the other's root. The roots of all
 blocks are then appended in the same way, in blocks of their own, and extend the
 witnesses below them until one root is left. No task holds more than one block,
@@ -35,7 +35,8 @@ _WITNESS = "array<struct<before: binary, after: binary>>"
 def leaf_digest(*values: Column) -> Column:
     """The digest of some values: each as ``-`` if null, else its UTF-8 length, a colon and the value."""
     texts = [value.cast("string") for value in values]
-    return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
+    parts = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
+    return F.sha2(F.concat(*(F.coalesce(part, F.lit("-")) for part in parts)), 256)
 
 
 def proof_digest(witness: Column) -> Column:
@@ -81,8 +82,8 @@ def _append_block(bits: int) -> Callable[[pa.Table], pa.Table]:
         height, _, root = subtrees[0]
         left, right = (pa.FixedSizeBinaryArray.from_buffers(
             pa.binary(32), rows * height,
-            [pa.py_buffer(np.packbits(known[:, :height, side], bitorder="little")), pa.py_buffer(siblings[:, :height, side].tobytes())]
-        ).cast(pa.binary()) for side in (0, 1))
+            [pa.py_buffer(np.packbits(known[:, :height, side], bitorder="little")),
+             pa.py_buffer(siblings[:, :height, side].tobytes())]).cast(pa.binary()) for side in (0, 1))
         witness = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * height),
                                            pa.StructArray.from_arrays([left, right], ["before", "after"]))
         return block.append_column("witness", witness).append_column("root", pa.array([root] * rows, pa.binary()))
@@ -133,7 +134,8 @@ def build_manifest(docs: DataFrame, keep: list[str] | None = None, bits: int = B
     keep = keep or []
     leaves = stage(docs.select(
         F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"), F.col("doc_id"),
-        F.unhex(leaf_digest(*(F.col(c) for c in COLUMNS))).alias("digest"), *(F.col(c).alias(f"_kept_{c}") for c in keep)), "leaves")
+        F.unhex(leaf_digest(*(F.col(c) for c in COLUMNS))).alias("digest"),
+        *(F.col(c).alias(f"_kept_{c}") for c in keep)), "leaves")
     grown = attach_witnesses(_with_positions(leaves, ["doc_id", "digest"]), bits)
     subroots = stage(grown.filter("position = 0").select(F.lit("").alias("tree"), F.col("tree").alias("lang"),
                                                          F.col("root").alias("digest")), "subroots")
