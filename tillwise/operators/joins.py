@@ -33,6 +33,7 @@ def join_in_place(rows: DataFrame, marks: DataFrame, keys: list[str], how: str,
     """
     parts = max(1, -(-marks.count() // part_rows))
     part = F.pmod(F.xxhash64(*keys), F.lit(parts))
-    return reduce(DataFrame.unionByName, (
-        (rows if parts == 1 else rows.filter(part == i)).join(F.broadcast(marks if parts == 1 else marks.filter(part == i)), keys, how)
-        for i in range(parts)))
+    if parts == 1:
+        return rows.join(F.broadcast(marks), keys, how)
+    return reduce(DataFrame.unionByName, (rows.filter(part == i).join(F.broadcast(marks.filter(part == i)), keys, how)
+                                          for i in range(parts)))

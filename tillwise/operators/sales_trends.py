@@ -40,11 +40,12 @@ def fulfilment_backlog(purchases: DataFrame) -> DataFrame:
     done = F.greatest(F.coalesce("completed_at", "transaction_ts"), "transaction_ts")
     weight = F.coalesce("total_weight_kg", F.lit(0)).cast("decimal(22,3)")
     none = F.lit(0).cast("bigint")
-    sales = (purchases.groupBy(utc_date("transaction_ts").alias("made"), F.when(F.col("status") == "completed", utc_date(done)).alias("done"))
+    completed_on = F.when(F.col("status") == "completed", utc_date(done))
+    sales = (purchases.groupBy(utc_date("transaction_ts").alias("made"), completed_on.alias("done"))
              .agg(F.count("*").alias("n"), F.sum(weight).cast("decimal(22,3)").alias("kg")))
-    events = sales.select("made", F.col("made").alias("day"), F.col("n").alias("sold"), none.alias("completed"), "kg").unionByName(
-        sales.filter("done IS NOT NULL").select("made", F.col("done").alias("day"), none.alias("sold"), F.col("n").alias("completed"),
-                                                (-F.col("kg")).alias("kg")))
+    made = sales.select(F.col("made").alias("day"), F.col("n").alias("sold"), none.alias("completed"), "kg")
+    events = made.unionByName(sales.filter("done IS NOT NULL").select(
+        F.col("done").alias("day"), none.alias("sold"), F.col("n").alias("completed"), (-F.col("kg")).alias("kg")))
     daily = events.groupBy("day").agg(F.sum("sold").alias("sold"), F.sum("completed").alias("completed"), F.sum("kg").alias("kg"))
     days = (daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first IS NOT NULL")
             .select(F.explode(F.sequence("first", "last")).alias("day")))

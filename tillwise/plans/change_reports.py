@@ -71,8 +71,8 @@ def catalogue_change_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue as published after applying every change request in order."""
     database = _database(spark, tables_dir, "catalogue")
     change_jobs.publish_catalogue_changes(
-        spark, database, read_table(spark, tables_dir, "catalogue_changes"), read_table(spark, tables_dir, "purchase_items", "item_id"),
-        *_policy(spark, tables_dir), refuse_violations=False)
+        spark, database, read_table(spark, tables_dir, "catalogue_changes"),
+        read_table(spark, tables_dir, "purchase_items", "item_id"), *_policy(spark, tables_dir), refuse_violations=False)
     return snapshots.read_published(spark, database, "catalogue")
 
 

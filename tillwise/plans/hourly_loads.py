@@ -85,7 +85,7 @@ def backfill_hours(applications: DataFrame, outcome_dir: str) -> DataFrame:
     stamp = F.date_format(utc_hour("hour"), "yyyyMMdd_HHmmss").alias("run_stamp")
     runs = (counts.unionByName(planned).groupBy("hour", "run_at")
             .agg(F.sum("successful").alias("successful"), F.sum("unsuccessful").alias("unsuccessful"))
-            .select(stamp, "run_at", F.sum("successful").over(so_far).alias("successful"), F.sum("unsuccessful").over(so_far).alias("unsuccessful"))
+            .select(stamp, "run_at", *(F.sum(c).over(so_far).alias(c) for c in ("successful", "unsuccessful")))
             .withColumn("passed", ops.gate_passes(F.col("successful"), F.col("unsuccessful"))).checkpoint())
     write_outcomes(records.filter("accepted").select(stamp, *ops.ACCEPTED_COLUMNS), outcome_dir, "successful", runs)
     write_outcomes(records.filter("NOT accepted").select(stamp, *ops.REJECTED_COLUMNS), outcome_dir, "unsuccessful", runs)

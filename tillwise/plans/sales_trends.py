@@ -47,6 +47,7 @@ WITH sales AS (
 )
 SELECT day, count(*) FILTER (WHERE made = day) AS sold, count(*) FILTER (WHERE done = day) AS completed,
        count(*) FILTER (WHERE made <= day AND (done IS NULL OR done > day)) AS open_sales,
-       coalesce(sum(total_weight_kg) FILTER (WHERE made <= day AND (done IS NULL OR done > day)), 0)::DECIMAL(22,3) AS open_weight_kg
+       coalesce(sum(total_weight_kg) FILTER (WHERE made <= day AND (done IS NULL OR done > day)), 0)::DECIMAL(22,3)
+         AS open_weight_kg
 FROM days CROSS JOIN sales GROUP BY day
 """
