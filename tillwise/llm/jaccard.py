@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.components import label_components
 from tillwise.llm.packed import by_group, pack_prints, unpack_prints
 from tillwise.llm.shingle_sets import ShingleSets, block_keys, overlap_percent_reached, profiles
-from tillwise.llm.staging import stage
+from tillwise.llm.staging import Staged, stage
 from tillwise.llm.words import mix, slices
 
 ALIKE_PERCENT = 85
@@ -134,12 +134,13 @@ def _near_in_clusters(alike: int) -> Callable[[pa.Table], pa.Table]:
 class _Verifier:
     """Finds which pairs of sets are similar, by their profiles first and then by their whole texts."""
 
-    def __init__(self, docs: DataFrame, described: DataFrame, regions: DataFrame, alike: int, words: int):
+    def __init__(self, docs: DataFrame, described: DataFrame, regions: DataFrame, alike: int, words: int,
+                 keep: Callable[[DataFrame, str], DataFrame]):
         wanted = (described.join(regions.select(F.col("set").alias("_set")).distinct(), "_set").groupBy("_set")
                   .agg(F.min(F.struct("_key", "n_shingles", "_profile")).alias("_one")).select("_set", "_one.*"))
         texts = docs.select("_key", "text").join(wanted, "_key").select(
             F.col("_set").alias("set"), "text", F.col("n_shingles").alias("size"), F.col("_profile").alias("profile"))
-        self._texts, self._alike, self._words = stage(texts, "region-texts"), alike, words
+        self._texts, self._alike, self._words, self._keep = keep(texts, "region-texts"), alike, words, keep
 
     def near_in_regions(self, open_: DataFrame) -> DataFrame:
         """Candidate pairs (a, b) within regions; many sets are compared in pairs of blocks.
@@ -150,7 +151,7 @@ class _Verifier:
         """
         profile = self._texts.select("set", "size", "profile").dropDuplicates(["set"])
         nearby = open_.groupBy("region").agg(F.min("label").alias("cluster"))
-        joined = stage(open_.join(nearby, "region").select("cluster", "set", "label").distinct(), "clusters")
+        joined = self._keep(open_.join(nearby, "region").select("cluster", "set", "label").distinct(), "clusters")
         blocks = joined.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
         rows = joined.join(blocks, "cluster").join(profile, "set").withColumn(
             "own", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
@@ -186,11 +187,17 @@ def link_documents(docs: DataFrame, alike: int = ALIKE_PERCENT, words: int = SHI
     id_type = docs.schema["doc_id"].dataType.simpleString()
     described = stage(docs.mapInArrow(
         _describe(words), f"doc_id {id_type}, _key long, n_shingles long, _set long, _profile binary"), "shingle-sets")
+    scratch: list[Staged] = []  # released once the components are known
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        scratch.append(Staged(df, name))
+        return scratch[-1].df
+
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    regions = stage(docs.select("text").mapInArrow(_deal_keys(1 + total // (3 * GROUP_KEYS), alike, words),
-                                                   "group long, keys binary, sets binary")
-                    .groupBy("group").applyInArrow(_shared_keys, "region long, set long, members long"), "regions")
-    verifier = _Verifier(docs, described, regions, alike, words)
+    regions = keep(docs.select("text").mapInArrow(_deal_keys(1 + total // (3 * GROUP_KEYS), alike, words),
+                                                  "group long, keys binary, sets binary")
+                   .groupBy("group").applyInArrow(_shared_keys, "region long, set long, members long"), "regions")
+    verifier = _Verifier(docs, described, regions, alike, words, keep)
     weight = regions.groupBy("set").agg(F.sum("members").alias("weight"))
     open_ = regions.join(weight, "set").select("region", "set", "weight", F.col("set").alias("label"))
     links = None
@@ -202,7 +209,7 @@ def link_documents(docs: DataFrame, alike: int = ALIKE_PERCENT, words: int = SHI
                 F.least("set", "pivot.set").alias("a"), F.greatest("set", "pivot.set").alias("b"))
         else:
             pairs = verifier.near_in_regions(open_)
-        found = stage(verifier.similar(pairs), "similar")
+        found = keep(verifier.similar(pairs), "similar")
         links = found if links is None else links.union(found)
         labels = label_components(links)
         if step < PIVOT_ROUNDS:
@@ -211,7 +218,9 @@ def link_documents(docs: DataFrame, alike: int = ALIKE_PERCENT, words: int = SHI
             # A region of two is settled by its pivot, and one of a single class has nothing to add.
             several = named.groupBy("region").agg(F.min("label").alias("_least"), F.max("label").alias("_most"),
                                                   F.count(F.lit(1)).alias("_sets")).filter("_least < _most AND _sets > 2")
-            open_ = stage(named.join(several.select("region"), "region"), "open-regions")
+            open_ = keep(named.join(several.select("region"), "region"), "open-regions")
+    for table in scratch:
+        table.release()
     classes = (described.join(labels, F.col("_set") == F.col("node"), "left")
                .select("doc_id", "n_shingles", F.coalesce("label", "_set").alias("_class")))
     least = classes.filter("n_shingles > 0").groupBy("_class").agg(F.min("doc_id").alias("_least"))
