@@ -38,6 +38,16 @@ def test_cuts_give_the_smallest_largest_shard(spark, seed):
     assert max(shards.values()) == best
 
 
+def test_one_very_large_group_among_many_texts_is_cut_exactly(spark):
+    key = F.xxhash64("id")
+    sized = spark.range(40_000).select(key.alias("_key"), F.when(F.col("id") == 7, 10**6).otherwise(F.col("id") % 50 + 1).alias("size"))
+    sized = sized.localCheckpoint()
+    cuts = sharding.shard_cuts(sized, 8)
+    keys, sizes = np.array(sorted(sized.collect())).T
+    loads = np.bincount(np.searchsorted(cuts, keys), sizes)
+    assert len(loads) <= 8 and max(loads) == sharding.smallest_capacity(sizes, np.ones(len(sizes), bool), 8) == 10**6
+
+
 def test_overlapping_sources_meet_their_quotas_without_needless_repeats():
     supply = {("a",): 10, ("a", "b"): 10, ("b", "c"): 10, ("c",): 10}
     taken = mixing.cheapest_flow(supply, {"a": 5, "b": 20, "c": 15})
