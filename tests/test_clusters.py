@@ -7,7 +7,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from tillwise.operators import clusters
 from tillwise.plans.application_reports import repeat_applicant_clusters
 
 WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200b)) \
@@ -61,3 +63,15 @@ def test_clusters_match_union_find(spark, data_root, folder):
     tables_dir = os.path.join(data_root, folder)
     got = {tuple(r) for r in repeat_applicant_clusters(spark, tables_dir).collect()}
     assert got == brute_force(tables_dir)
+
+
+def test_a_long_chain_is_one_component_after_few_rounds(spark, monkeypatch):
+    tables = []
+    store = clusters._stored
+    monkeypatch.setattr(clusters, "_stored", lambda df, name: tables.append((name, store(df, name))) or tables[-1][1])
+    chain = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = clusters.connected_components(chain.union(spark.createDataFrame([(5001, 5000)], "a long, b long"))).collect()
+    assert len(labels) == 2003 and len({r.label for r in labels if r.node <= 2000}) == 1
+    assert len({r.label for r in labels}) == 2
+    links = [df.count() for name, df in tables if name == "cluster-links"]
+    assert links[-1] == 0 and sum(links) < 4 * links[0]  # the rounds together stay in proportion to the input
