@@ -183,3 +183,16 @@ def test_earliest_copy_wins_within_one_micro_batch(spark, scratch):
     _uploads(spark, [late, early]).coalesce(1).write.parquet(src)
     start_upload_stream(spark, src, out, ckpt).awaitTermination()
     assert [(r.upload_id, r.outcome) for r in stream_outcomes(spark, out).collect()] == [(5, "processed")]
+
+
+def test_looking_up_many_files_takes_few_tasks(spark, scratch):
+    drop, out, ckpt = (os.path.join(scratch, p) for p in ("drop", "out", "ckpt"))
+    for i in range(60):
+        _land(drop, f"{i}.csv", HEADER + ADULT)
+    stream = start_application_stream(spark, drop, out, ckpt)
+    stream.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(stream.runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 60
+    assert stream_records(spark, out).count() == 60

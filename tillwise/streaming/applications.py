@@ -25,6 +25,7 @@ from tillwise.streaming.batches import read_batches, write_batch
 
 # Spark's binary file source; only the path is selected, so no content is read.
 ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_TASKS = 32
 RECORD_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("membership_id", T.StringType()), T.StructField("first_name", T.StringType()),
@@ -67,8 +68,11 @@ def start_application_stream(spark: SparkSession, drop_dir: str, out_dir: str, c
     """Start the drop-folder stream; with ``available_now`` it stops once the folder is drained.
 
     ``multiline`` allows quoted line breaks inside values; such files are read
-    whole by one task, while without it large files are split.
+    whole by one task, while without it large files are split. The session is
+    set to look up the files of a micro-batch with few tasks: by default Spark
+    starts one per file, and their reports to its driver outweigh the look-ups.
     """
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
     arrivals = (spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA)
                 .option("pathGlobFilter", "*.csv").option("maxFilesPerTrigger", files_per_batch).load(drop_dir)
                 .select("path", F.substring_index("path", "/", -1).alias("source_file"),
