@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +112,11 @@ def test_outcome_does_not_depend_on_partitioning(spark, sf_dir, partitions):
         (r.accepted, r["count"]) for r in clean_applications(
             spark.read.parquet(f"{sf_dir}/applications.parquet").dropDuplicates(["source_file", "line_no"])
         ).groupBy("accepted").count().collect())
+
+
+def test_a_name_is_cleaned_once_per_row(spark):
+    apps = spark.createDataFrame([], "source_file string, line_no int, name string, email string, date_of_birth string, mobile_no string")
+    with redirect_stdout(io.StringIO()) as shown:
+        clean_applications(apps).explain("extended")
+    analyzed = shown.getvalue().split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert analyzed.count("miss|dr") == 1

@@ -44,22 +44,34 @@ def core_name(name: Column) -> Column:
     return F.regexp_replace(bare, _SUFFIX_RUN, "")
 
 
+def first_token(core: Column) -> Column:
+    """First token of a core name, or null when it has fewer than two."""
+    return F.when(F.instr(core, " ") > 0, F.substring_index(core, " ", 1))
+
+
+def later_tokens(core: Column) -> Column:
+    """All tokens of a core name after the first, joined by one space, or null when there are none."""
+    pos = F.instr(core, " ")
+    return F.when(pos > 0, core.substr(pos + 1, F.length(core)))
+
+
 def first_name(name: Column) -> Column:
     """First remaining token, or null when fewer than two tokens remain."""
-    core = core_name(name)
-    return F.when(F.instr(core, " ") > 0, F.substring_index(core, " ", 1))
+    return first_token(core_name(name))
 
 
 def last_name(name: Column) -> Column:
     """All tokens after the first, joined by one space, or null when no name."""
-    core = core_name(name)
-    pos = F.instr(core, " ")
-    return F.when(pos > 0, core.substr(pos + 1, F.length(core)))
+    return later_tokens(core_name(name))
 
 
 def birthday(raw: Column) -> Column:
     """The first layout that fits and names a real calendar day, as 'yyyyMMdd'; else null."""
-    text = strip_ws(raw)
+    return stripped_birthday(strip_ws(raw))
+
+
+def stripped_birthday(text: Column) -> Column:
+    """As :func:`birthday`, for text without surrounding whitespace."""
     candidates = []
     for _, pattern, order in DATE_LAYOUTS:
         parts = {key: F.regexp_extract(text, pattern, i + 1) for i, key in enumerate(order)}

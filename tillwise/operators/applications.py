@@ -59,11 +59,14 @@ def assess_applications(applications: DataFrame, cutoff: dt.date = rules.ADULT_C
     (yyyyMMdd or null), ``above_18``, ``name_ok``, ``birthday_ok``,
     ``mobile_ok``, ``email_ok`` and ``accepted``; all flags are non-null.
     """
-    parsed = applications.select(
-        "*",
-        rules.first_name(F.col("name")).alias("_first"),
-        rules.last_name(F.col("name")).alias("_last"),
-        rules.birthday(F.col("date_of_birth")).alias("_birthday"),
+    # Texts that several rules start from are columns of their own, so each is cleaned once per row.
+    cleaned = applications.select("*", rules.core_name(F.col("name")).alias("_core"),
+                                  strip_ws(F.col("date_of_birth")).alias("_born"))
+    parsed = cleaned.select(
+        *applications.columns,
+        rules.first_token(F.col("_core")).alias("_first"),
+        rules.later_tokens(F.col("_core")).alias("_last"),
+        rules.stripped_birthday(F.col("_born")).alias("_birthday"),
         rules.mobile_valid(F.col("mobile_no")).alias("mobile_ok"),
         rules.email_valid(F.col("email")).alias("email_ok"),
     )
