@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import itertools
 import os
 import time
+from decimal import Decimal
 
 import pytest
 
 from tillwise.operators.applications import QualityGateError
 from tillwise.streaming.applications import (check_verdicts, gate_verdicts, start_application_stream,
                                              stream_records)
+from tillwise.streaming.baskets import STAGED_SCHEMA, current_headers, process_basket_batch
 from tillwise.streaming.uploads import UPLOAD_SCHEMA, start_upload_stream, stream_outcomes
 
 HEADER = "name,email,date_of_birth,mobile_no\n"
@@ -196,3 +199,15 @@ def test_looking_up_many_files_takes_few_tasks(spark, scratch):
               for stage in tracker.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages if stage) < 60
     assert stream_records(spark, out).count() == 60
+
+
+def test_a_basket_batch_writes_few_files_per_date(spark, scratch):
+    # Made-up baskets of three days, read by eight tasks.
+    rows = [(f"Tan_{i % 5}", dt.datetime(2026, 5, 1 + i % 3, 12, i), "Lamp", "Korwick", 1, dt.datetime(2026, 5, 4)) for i in range(48)]
+    members = spark.createDataFrame([(i, f"Tan_{i}") for i in range(5)], "member_id long, membership_id string")
+    catalogue = spark.createDataFrame([(1, "Lamp", "Korwick", Decimal("2.50"), Decimal("1.000"))],
+                                      "item_id long, item_name string, manufacturer_name string, cost decimal(12,2), weight_kg decimal(8,3)")
+    process_basket_batch(spark.createDataFrame(rows, STAGED_SCHEMA).repartition(8), 0, members, catalogue, 100, scratch)
+    assert current_headers(spark, scratch).count() == 48
+    for name in ("staged", "ids"):
+        assert len(glob.glob(f"{scratch}/{name}/batch_id=0/basket_date=*/*.parquet")) == 3
