@@ -14,7 +14,7 @@ import pytest
 from tillwise.operators.applications import QualityGateError
 from tillwise.streaming.applications import (check_verdicts, gate_verdicts, start_application_stream,
                                              stream_records)
-from tillwise.streaming.baskets import STAGED_SCHEMA, current_headers, process_basket_batch
+from tillwise.streaming.baskets import STAGED_SCHEMA, current_headers, current_lines, process_basket_batch
 from tillwise.streaming.uploads import UPLOAD_SCHEMA, start_upload_stream, stream_outcomes
 
 HEADER = "name,email,date_of_birth,mobile_no\n"
@@ -211,3 +211,26 @@ def test_a_basket_batch_writes_few_files_per_date(spark, scratch):
     assert current_headers(spark, scratch).count() == 48
     for name in ("staged", "ids"):
         assert len(glob.glob(f"{scratch}/{name}/batch_id=0/basket_date=*/*.parquet")) == 3
+
+
+def test_a_basket_batch_reads_members_and_catalogue_once(spark, scratch):
+    # Made-up baskets: loaded, of an unknown member, and naming no item of the catalogue.
+    day = dt.datetime(2026, 5, 1, 12)
+    rows = [("Tan_1", day, "Lamp", "Korwick", 2, day), ("Nobody_0", day, "Lamp", "Korwick", 1, day),
+            ("Tan_2", day, "Sofa", "Korwick", 1, day)]
+    members_read, items_read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(values, schema, reads):
+        return spark.createDataFrame(spark.sparkContext.parallelize(values, 2).map(lambda row: (reads.add(1), row)[1]), schema)
+
+    members = counted([(1, "Tan_1"), (2, "Tan_2")], "member_id long, membership_id string", members_read)
+    catalogue = counted([(1, "Lamp", "Korwick", Decimal("2.50"), Decimal("1.000"))],
+                        "item_id long, item_name string, manufacturer_name string, cost decimal(12,2), weight_kg decimal(8,3)", items_read)
+    process_basket_batch(spark.createDataFrame(rows, STAGED_SCHEMA), 0, members, catalogue, 100, scratch)
+    assert (members_read.value, items_read.value) == (2, 1)
+    assert [(r.transaction_id, r.membership_id, r.total_price) for r in current_headers(spark, scratch).collect()] == \
+        [(100, "Tan_1", Decimal("5.00"))]
+    assert [(r.transaction_id, r.item_id, r.quantity) for r in current_lines(spark, scratch).collect()] == [(100, 1, 2)]
+    states = {r.membership_id: r.state for r in spark.read.parquet(f"{scratch}/headers").collect()}
+    assert states == {"Tan_1": "loaded", "Nobody_0": "refused", "Tan_2": "no_kept_line"}
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["unknown_member"]
